@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 ColumnOrName = Column | str
@@ -96,7 +97,7 @@ def normalize_tariff_code(c: ColumnOrName) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 

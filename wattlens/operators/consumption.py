@@ -9,7 +9,8 @@ from wattlens.functions import day_of, day_type, hour_of, is_weekend, normalize_
 from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import ACTIVE_POWER, CIRCUITS
 
-_AP = F.col(ACTIVE_POWER)
+def _ap():
+    return F.col(ACTIVE_POWER)
 
 # The four-way split of a meter's energy: the three circuits and the unmetered rest.
 FOUR_WAY = (*CIRCUITS, ("unmetered", "unmetered_wh"))
@@ -26,8 +27,8 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
     """
     return clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum(_AP).alias("ap_sum"),
-        F.count(_AP).alias("ap_n"),
+        F.sum(_ap()).alias("ap_sum"),
+        F.count(_ap()).alias("ap_n"),
         F.sum("total_wh").alias("wh_sum"),
         F.count("total_wh").alias("wh_n"),
         F.sum("sub_metering_1").alias("s1"),
@@ -48,7 +49,7 @@ def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     Hours with rows but no value give NULL; hours without rows are absent.
     Means are over readings, never means of daily means.
     """
-    curve = clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(F.avg(_AP).alias("avg_active_kw"))
+    curve = clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(F.avg(_ap()).alias("avg_active_kw"))
     if digits is not None:
         curve = curve.withColumn("avg_active_kw", rnd("avg_active_kw", digits))
     return curve
@@ -56,7 +57,7 @@ def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
 
 def day_type_average(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     """Mean active power on weekdays and on weekends per meter."""
-    out = clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(F.avg(_AP).alias("avg_active_kw"))
+    out = clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(F.avg(_ap()).alias("avg_active_kw"))
     if digits is not None:
         out = out.withColumn("avg_active_kw", rnd("avg_active_kw", digits))
     return out
@@ -69,9 +70,9 @@ def load_curve_by_day_type(clean: DataFrame) -> DataFrame:
     """
     weekend = is_weekend("reading_ts")
     return (
-        clean.where(_AP.isNotNull())
+        clean.where(_ap().isNotNull())
         .groupBy("meter_id", hour_of("reading_ts").alias("hour"))
-        .agg(F.avg(F.when(~weekend, _AP)).alias("weekday_kw"), F.avg(F.when(weekend, _AP)).alias("weekend_kw"))
+        .agg(F.avg(F.when(~weekend, _ap())).alias("weekday_kw"), F.avg(F.when(weekend, _ap())).alias("weekend_kw"))
     )
 
 

@@ -10,7 +10,8 @@ from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import ACTIVE_POWER, MEASURES
 from wattlens.settings import COMPLETE_MONTH_DAYS
 
-_AP = F.col(ACTIVE_POWER)
+def _ap():
+    return F.col(ACTIVE_POWER)
 
 # Physical range checks of the clean table: (check name, flag column).
 VIOLATION_CHECKS = (
@@ -33,8 +34,8 @@ def imputation_summary(clean: DataFrame) -> DataFrame:
     still lacks it or was filled.
     """
     return clean.groupBy("meter_id").agg(
-        (F.count_if(_AP.isNull()) + F.count_if(F.col("was_filled"))).alias("missing_before"),
-        F.count_if(_AP.isNull()).alias("missing_after"),
+        (F.count_if(_ap().isNull()) + F.count_if(F.col("was_filled"))).alias("missing_before"),
+        F.count_if(_ap().isNull()).alias("missing_after"),
     )
 
 
@@ -66,7 +67,7 @@ def missing_value_profile(current: DataFrame) -> DataFrame:
 def daily_missing(current: DataFrame) -> DataFrame:
     """Readings without active power per meter and day, every day of the span present."""
     per_day = current.groupBy("meter_id", day_of("reading_ts").alias("day")).agg(
-        F.count_if(_AP.isNull()).alias("missing")
+        F.count_if(_ap().isNull()).alias("missing")
     )
     return fill_calendar(per_day, ["meter_id"], "day", "day", {"missing": F.lit(0).cast("long")})
 
@@ -135,7 +136,7 @@ def quality_log(clean: DataFrame) -> DataFrame:
     """
     counts = clean.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        (F.count_if(_AP.isNull()) + F.count_if(F.col("was_filled"))).alias("_missing"),
+        (F.count_if(_ap().isNull()) + F.count_if(F.col("was_filled"))).alias("_missing"),
         F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")).alias("_impossible"),
         F.count_if(F.col("negative_unmetered")).alias("_reconciliation"),
     )
@@ -162,8 +163,8 @@ def meter_quality_scorecard(
     joins are between small tables."""
     per_meter = clean.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count_if(_AP.isNull()) + F.count_if(F.col("was_filled"))).alias("missing_before"),
-        F.count_if(_AP.isNull()).alias("missing_after"),
+        (F.count_if(_ap().isNull()) + F.count_if(F.col("was_filled"))).alias("missing_before"),
+        F.count_if(_ap().isNull()).alias("missing_after"),
         F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")).alias(
             "violation_rows"
         ),

@@ -14,15 +14,47 @@ from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
 
-# Jobs each reference query reads besides the tables, in dependency order.
+# Results each reference query reads besides the tables; the rest read the clean readings.
 DEPENDS: dict[str, tuple[str, ...]] = {
     "current_readings": (),
     "clean_meter_readings": ("current_readings",),
+    "duplicate_audit": (),
+    "sanity_check": (),
+    "missing_runs": ("current_readings",),
+    "time_weighted_interpolation": ("current_readings",),
+    "missing_value_profile": ("current_readings",),
+    "daily_missing_readings": ("current_readings",),
+    "worst_missing_days": ("current_readings",),
+    "readings_preview": ("current_readings",),
+    "month_completeness": ("clean_meter_readings",),
+    "latest_complete_month": ("month_completeness",),
+    "meter_quality_scorecard": ("clean_meter_readings", "month_completeness"),
+    "load_shift_scenarios": ("circuit_peak_share",),
+    "savings_by_year": ("circuit_peak_share",),
+    "tou_after_load_shift": ("annual_bills", "circuit_peak_share"),
+    "fleet_tou_savings_top": ("fleet_tariff_bills",),
+    "report_requests_resolved": ("latest_complete_month",),
+    "report_days": ("clean_meter_readings",),
+    "daily_breakdown": ("report_requests_resolved", "report_days"),
+    "daily_cost": ("report_requests_resolved", "report_days"),
+    "daily_with_totals": ("report_requests_resolved", "report_days"),
+    "monthly_report": ("report_requests_resolved", "report_days"),
+    "monthly_report_hourly": ("report_requests_resolved",),
+    "fleet_monthly_summary": ("latest_complete_month", "report_days"),
+    "dashboard_selection": ("clean_meter_readings",),
+    "dashboard_daily_energy": ("dashboard_selection",),
+    "dashboard_kpis": ("dashboard_daily_energy",),
+    "dashboard_load_curve": ("dashboard_selection",),
+    "dashboard_circuit_shares": ("dashboard_selection",),
+    "dashboard_day_type_curve": ("dashboard_selection",),
+    "export_lines_parsed": (),
+    "ingest_raw_exports": ("export_lines_parsed",),
+    "ingest_rejected_lines": ("export_lines_parsed",),
 }
 
 
 def _depends(name: str) -> tuple[str, ...]:
-    return DEPENDS.get(name, ("current_readings", "clean_meter_readings"))
+    return DEPENDS.get(name, ("clean_meter_readings",))
 
 
 @cache
