@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.functions import day_of, day_type, hour_of, is_weekend, normalize_region, ratio, rnd, sum0
+from wattlens.functions import day_of, day_type, hour_of, is_weekend, normalize_region, ratio, sum0
+from wattlens.functions.exact import KW_UNITS, WH_UNITS, exact_sum, rounded_mean, rounded_total
 from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import ACTIVE_POWER, CIRCUITS
 
+
+
 def _ap():
     return F.col(ACTIVE_POWER)
 
+
 # The four-way split of a meter's energy: the three circuits and the unmetered rest.
 FOUR_WAY = (*CIRCUITS, ("unmetered", "unmetered_wh"))
 
@@ -21,7 +25,8 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
 
     Columns: ``rows``, ``ap_sum``/``ap_n`` (non-null active power),
     ``wh_sum``/``wh_n`` (non-null ``total_wh``), ``s1``/``s2``/``s3``/``unmetered``
-    sums of the circuits (NULL when a column has no value in the hour). The
+    sums of the circuits (NULL when a column has no value in the hour), and
+    exact fixed-point sums ``ap_units`` and ``wh_units`` for rounded figures. The
     rollup shrinks minute data 60 times and second data 3,600 times, and all
     range, tariff and report selections work on it instead of the readings.
     """
@@ -35,9 +40,25 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
         F.sum("sub_metering_2").alias("s2"),
         F.sum("sub_metering_3").alias("s3"),
         F.sum("unmetered_wh").alias("unmetered"),
+        exact_sum(_ap(), KW_UNITS).alias("ap_units"),
+        exact_sum("total_wh", WH_UNITS).alias("wh_units"),
     )
 
 
+def _mean_kw(digits: int | None):
+    """Mean active power; rounded half to even from an exact sum when ``digits`` is given."""
+    if digits is None:
+        return F.avg(_ap())
+    return rounded_mean(exact_sum(_ap(), KW_UNITS), F.count(_ap()), KW_UNITS, digits)
+
+
+def _kwh_total(col: str, digits: int | None):
+    """Sum of a Wh column in kWh, NULL without values; rounded half to even when ``digits`` is given."""
+    if digits is None:
+        return F.sum(col) / 1000.0
+    return rounded_total(exact_sum(col, WH_UNITS), WH_UNITS, 1 / 1000, digits)
+
+
 def mean_kw(sum_col: str = "ap_sum", n_col: str = "ap_n"):
     """Mean active power from rolled-up sums: NULL when no reading had a value."""
     return ratio(F.sum(sum_col), F.sum(n_col))
@@ -49,18 +70,14 @@ def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     Hours with rows but no value give NULL; hours without rows are absent.
     Means are over readings, never means of daily means.
     """
-    curve = clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(F.avg(_ap()).alias("avg_active_kw"))
-    if digits is not None:
-        curve = curve.withColumn("avg_active_kw", rnd("avg_active_kw", digits))
-    return curve
+    return clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(_mean_kw(digits).alias("avg_active_kw"))
 
 
 def day_type_average(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     """Mean active power on weekdays and on weekends per meter."""
-    out = clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(F.avg(_ap()).alias("avg_active_kw"))
-    if digits is not None:
-        out = out.withColumn("avg_active_kw", rnd("avg_active_kw", digits))
-    return out
+    return clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(
+        _mean_kw(digits).alias("avg_active_kw")
+    )
 
 
 def load_curve_by_day_type(clean: DataFrame) -> DataFrame:
@@ -78,10 +95,7 @@ def load_curve_by_day_type(clean: DataFrame) -> DataFrame:
 
 def monthly_energy(clean: DataFrame, digits: int | None = 1) -> DataFrame:
     """Total energy per meter and month with rows; NULL when no reading had a value."""
-    out = clean.groupBy("meter_id", "month").agg((F.sum("total_wh") / 1000.0).alias("total_kwh"))
-    if digits is not None:
-        out = out.withColumn("total_kwh", rnd("total_kwh", digits))
-    return out
+    return clean.groupBy("meter_id", "month").agg(_kwh_total("total_wh", digits).alias("total_kwh"))
 
 
 def daily_energy(clean: DataFrame) -> DataFrame:
@@ -95,11 +109,7 @@ def daily_energy(clean: DataFrame) -> DataFrame:
 def circuit_totals(clean: DataFrame, digits: int | None = 1) -> DataFrame:
     """Energy of each circuit and of the unmetered rest over the whole period, in kWh."""
     names = {"kitchen": "kitchen_kwh", "laundry": "laundry_kwh", "water_heater_ac": "water_heater_ac_kwh", "unmetered": "unmetered_kwh"}
-    aggs = []
-    for circuit, col in FOUR_WAY:
-        total = F.sum(col) / 1000.0
-        aggs.append((rnd(total, digits) if digits is not None else total).alias(names[circuit]))
-    return clean.groupBy("meter_id").agg(*aggs)
+    return clean.groupBy("meter_id").agg(*[_kwh_total(col, digits).alias(names[c]) for c, col in FOUR_WAY])
 
 
 def four_way_shares(df: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame:

@@ -141,11 +141,11 @@ def meter_tariffs(meters: DataFrame, tariffs: DataFrame, fallback: str = FALLBAC
     return resolved.join(catalogue, "tariff_code", "inner")
 
 
-def fleet_tariff_bills(clean: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Per meter and year, flat and time-of-use bills under the meter's own tariff.
+def fleet_tariff_energy(clean: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per meter and year, energy in the bands of the meter's own tariff, with its rates.
 
     Energy is first rolled up per meter, year and hour of day (at most 24 rows per
-    meter-year), then priced with the meter's tariff band, so the tariff join
+    meter-year), then split with the meter's tariff band, so the tariff join
     never touches the readings.
     """
     per_hour = clean.groupBy("meter_id", year_of("reading_ts").alias("year"), hour_of("reading_ts").alias("hour")).agg(
@@ -153,12 +153,17 @@ def fleet_tariff_bills(clean: DataFrame, meters: DataFrame, tariffs: DataFrame)
     )
     peak = in_band(F.col("hour"), F.col("peak_start_hour"), F.col("peak_end_hour"))
     priced = per_hour.join(meter_tariffs(meters, tariffs), "meter_id", "inner")
-    per_year = priced.groupBy("meter_id", "year", "tariff_code", "peak_rate", "offpeak_rate", "flat_rate").agg(
+    return priced.groupBy("meter_id", "year", "tariff_code", "peak_rate", "offpeak_rate", "flat_rate").agg(
         (sum0("_wh") / 1000.0).alias("kwh"),
         (sum0(F.when(peak, F.col("_wh"))) / 1000.0).alias("peak_kwh"),
         (sum0(F.when(~peak, F.col("_wh"))) / 1000.0).alias("offpeak_kwh"),
     )
-    return per_year.select(
+
+
+def fleet_tariff_bills(clean: DataFrame, meters: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Per meter and year, flat and time-of-use bills under the meter's own tariff."""
+    energy = fleet_tariff_energy(clean, meters, tariffs)
+    return energy.select(
         "meter_id",
         "year",
         "tariff_code",
@@ -170,14 +175,19 @@ def fleet_tariff_bills(clean: DataFrame, meters: DataFrame, tariffs: DataFrame)
     )
 
 
-def fleet_tou_savings_top(bills: DataFrame, n: int = 20) -> DataFrame:
+def fleet_tou_savings_top(energy: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` meters saving most over the whole period with time-of-use instead of flat.
 
-    Ties go to the smaller ``meter_id``. The ranking runs over one row per meter.
+    ``energy`` is ``fleet_tariff_energy``. The saving (flat bill minus time-of-use
+    bill) is summed per band as ``kWh * (flat rate - band rate)``, which equals the
+    difference of the bills and is exactly zero when the rates are equal, so
+    such meters tie and the smaller ``meter_id`` ranks first. The ranking runs
+    over one row per meter, through a top-``n`` sort.
     """
-    per_meter = bills.groupBy("meter_id", "tariff_code").agg(
-        (F.sum("flat_bill_eur") - F.sum("tou_bill_eur")).alias("saving_eur")
+    saving = F.col("peak_kwh") * (F.col("flat_rate") - F.col("peak_rate")) + F.col("offpeak_kwh") * (
+        F.col("flat_rate") - F.col("offpeak_rate")
     )
-    w = Window.orderBy(F.col("saving_eur").desc(), F.col("meter_id").asc())
-    top = per_meter.orderBy(F.col("saving_eur").desc(), F.col("meter_id").asc()).limit(n)
-    return top.withColumn("rank", F.row_number().over(w))
+    per_meter = energy.groupBy("meter_id", "tariff_code").agg(F.sum(saving).alias("saving_eur"))
+    order = [F.col("saving_eur").desc(), F.col("meter_id").asc()]
+    top = per_meter.orderBy(*order).limit(n)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

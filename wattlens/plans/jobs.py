@@ -210,7 +210,8 @@ def fleet_tariff_bills(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_tou_savings_top(spark: SparkSession, root: str) -> DataFrame:
-    return tariffs.fleet_tou_savings_top(fleet_tariff_bills(spark, root))
+    energy = tariffs.fleet_tariff_energy(_clean(spark, root), _read(spark, root, "meters"), _read(spark, root, "tariffs"))
+    return tariffs.fleet_tou_savings_top(energy)
 
 
 # --- monthly reports ---------------------------------------------------------------

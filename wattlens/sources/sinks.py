@@ -7,9 +7,11 @@ each row is stored once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitioned(
@@ -66,3 +68,74 @@ def create_readings_table(spark: SparkSession, name: str, location: str | None =
             sub_metering_3 DOUBLE
         ) USING parquet{where}"""
     )
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module created in the same run (a staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def replace_partitions(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str] = (),
+    sort_within: Sequence[str] = (),
+) -> None:
+    """Replace the partitions of the dataset at ``path`` that ``df`` has rows for.
+
+    ``df`` may be derived from the dataset itself, so it is first written to a
+    staging folder inside the dataset (ignored by readers, since its name starts
+    with ``_``), then moved in with dynamic partition overwrite, and the staging
+    copy is removed. A rerun writes the same content again, so the step is
+    idempotent.
+    """
+    stage = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
+    staged = spark.read.schema(df.schema).option("basePath", stage).parquet(stage)
+    write_partitioned(staged, path, partition_by=partition_by, cluster_by=cluster_by, sort_within=sort_within)
+    _remove_own(spark, stage)
+
+
+def upsert_partitioned(
+    spark: SparkSession,
+    path: str,
+    updates: DataFrame,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    prefer: str | None = None,
+    cluster_by: Sequence[str] = (),
+    sort_within: Sequence[str] = (),
+) -> None:
+    """Upsert ``updates`` into the partitioned dataset at ``path`` by ``keys``.
+
+    Only partitions holding updated rows are read and rewritten. Per key, the row
+    with the greatest ``prefer`` value wins, stored rows included (so an older
+    delivery never replaces a newer one); without ``prefer`` the update wins.
+    Rows with equal ``prefer`` are copies, so the choice among them is free.
+    Running the same upsert twice leaves the dataset as after the first run.
+    """
+    cols = updates.columns
+    incoming = updates.withColumn("_side", F.lit(1))
+    if path_exists(spark, path):
+        stored = spark.read.schema(updates.schema).parquet(path)
+        touched = updates.select(*partition_by).distinct()
+        incoming = stored.join(touched, list(partition_by), "left_semi").withColumn("_side", F.lit(0)).unionByName(incoming)
+    rank = F.struct(F.col(prefer), F.col("_side")) if prefer else F.col("_side")
+    merged = (
+        incoming.groupBy(*keys)
+        .agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), rank).alias("_row"))
+        .select(*keys, "_row.*")
+        .select(*cols)
+    )
+    replace_partitions(spark, merged, path, partition_by, cluster_by=cluster_by, sort_within=sort_within)
