@@ -77,8 +77,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run (a staging copy)."""
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created earlier in the same run.
+
+    Never pass a path that came from an argument, a setting or the data.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
@@ -104,7 +107,7 @@ def replace_partitions(
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
     staged = spark.read.schema(df.schema).option("basePath", stage).parquet(stage)
     write_partitioned(staged, path, partition_by=partition_by, cluster_by=cluster_by, sort_within=sort_within)
-    _remove_own(spark, stage)
+    remove_own_folder(spark, stage)
 
 
 def upsert_partitioned(
