@@ -30,16 +30,18 @@ def describe_exact(
     after collapsing repeated values. Output: ``key, n, mean, stddev, min,
     p25, p50, p75, max`` (quantile columns are named ``p`` + percent).
     """
-    v = F.col(value)
+    # One shuffle of the two columns feeds all three passes (Spark reuses its
+    # output); hashing on key and value spreads a busy key over all tasks.
+    pairs = df.select(key, F.col(value).alias("_v")).repartition(key, "_v")
     # Keys whose values are all NULL keep a row with n = 0 and NULL statistics.
-    stats = df.select(key, v.alias("_v")).groupBy(key).agg(
+    stats = pairs.groupBy(key).agg(
         F.count("_v").alias("n"),
         F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("stddev"),
         F.min("_v").alias("min"),
         F.max("_v").alias("max"),
     )
-    vals = df.select(key, v.alias("_v")).where(F.col("_v").isNotNull())
+    vals = pairs.where(F.col("_v").isNotNull())
     width = F.col("max") - F.col("min")
     bucket = F.when(
         width > 0, F.least(F.floor((F.col("_v") - F.col("min")) / width * F.lit(float(buckets))), F.lit(buckets - 1))
