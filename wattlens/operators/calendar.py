@@ -50,3 +50,33 @@ def fill_calendar(
     filled = calendar.join(agg, [*keys, bucket], "left")
     fills = {c: F.coalesce(F.col(c), v if isinstance(v, Column) else F.lit(v)) for c, v in defaults.items()}
     return filled.withColumns(fills).select(*agg.columns)
+
+
+def filter_date_range(df: DataFrame, start, end, ts: str = "reading_ts") -> DataFrame:
+    """Rows whose day lies in ``start..end``, both included, as a half-open time range.
+
+    A range on the timestamp itself (rather than a function of it) reaches the
+    Parquet scan as a pushed filter.
+    """
+    lo = F.lit(start).cast("date").cast("timestamp_ntz")
+    hi = F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz")
+    return df.where((F.col(ts) >= lo) & (F.col(ts) < hi))
+
+
+def filter_period(df: DataFrame, first: str, last: str | None = None, ts: str = "reading_ts") -> DataFrame:
+    """Rows in a year (``"2008"``), a month (``"2008-03"``) or an inclusive span of either.
+
+    ``filter_period(df, "2007", "2009")`` keeps 2007 through 2009.
+    """
+    def bounds(text: str):
+        parts = [int(p) for p in text.split("-")]
+        if len(parts) == 1:
+            return (parts[0], 1), (parts[0] + 1, 1)
+        y, m = parts
+        return (y, m), ((y + 1, 1) if m == 12 else (y, m + 1))
+
+    (y0, m0), _ = bounds(first)
+    _, (y1, m1) = bounds(last or first)
+    lo = F.make_timestamp_ntz(F.lit(y0), F.lit(m0), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    hi = F.make_timestamp_ntz(F.lit(y1), F.lit(m1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return df.where((F.col(ts) >= lo) & (F.col(ts) < hi))

@@ -17,6 +17,7 @@ from wattlens.plans.clean import clean_meter_readings as _clean_from
 from wattlens.plans.clean import write_clean_table
 from wattlens.schema import MEASURES
 from wattlens.sources.exports import ingest_export_lines
+from wattlens.sources.sinks import write_partitioned
 from wattlens.sources.tables import read_table
 
 
@@ -263,6 +264,62 @@ def fleet_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_summary(daily, keys=("meter_id",))
 
 
+def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
+    """Store the summary, daily and hourly tables of every report request under ``out``.
+
+    Each table is partitioned by month and written with dynamic partition
+    overwrite, so re-running a month replaces just that month. Requests that
+    resolve to nothing write nothing.
+    """
+    rollup, resolved = _report_inputs(spark, root)
+    daily = reports.daily_breakdown(rollup, resolved)
+    hourly = reports.report_hourly(rollup, resolved).join(resolved.select("request_id", "month"), "request_id")
+    tables = {
+        "summary": reports.monthly_summary(daily),
+        "daily": reports.daily_with_totals(daily).join(resolved.select("request_id", "month"), "request_id"),
+        "hourly": hourly,
+    }
+    for name, df in tables.items():
+        write_partitioned(df, f"{out.rstrip('/')}/{name}", partition_by=("month",), cluster_by=("month", "request_id"), fmt=fmt)
+
+
+def write_fleet_reports(spark: SparkSession, root: str, out: str) -> None:
+    """Store the summary, daily and hourly tables of every meter's latest complete month."""
+    rollup = consumption.hourly_rollup(_clean(spark, root))
+    latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
+    implicit = latest.select(
+        F.col("meter_id").alias("request_id"), "meter_id", F.lit(None).cast("string").alias("month"),
+        F.lit(None).cast("double").alias("peak_rate"), F.lit(None).cast("double").alias("offpeak_rate"),
+    )
+    resolved = reports.resolve_requests(implicit, latest)
+    daily = reports.daily_breakdown(rollup, resolved)
+    months = resolved.select("request_id", "month")
+    tables = {
+        "summary": reports.monthly_summary(daily, keys=("meter_id",)),
+        "daily": reports.daily_with_totals(daily).join(months, "request_id").withColumnRenamed("request_id", "meter_id"),
+        "hourly": reports.report_hourly(rollup, resolved).join(months, "request_id").withColumnRenamed("request_id", "meter_id"),
+    }
+    for name, df in tables.items():
+        write_partitioned(df, f"{out.rstrip('/')}/{name}", partition_by=("month",), cluster_by=("month", "meter_id"))
+
+
+def write_quality_log(spark: SparkSession, root: str, out: str) -> None:
+    """Store the data-quality log as a Parquet table."""
+    quality.quality_log(_clean(spark, root)).write.mode("overwrite").parquet(out)
+
+
+def write_annual_bills(spark: SparkSession, root: str, out: str) -> None:
+    """Store the annual bill table as a Parquet table."""
+    tariffs.annual_bills(_clean(spark, root)).write.mode("overwrite").parquet(out)
+
+
+def write_export_ingest(spark: SparkSession, root: str, readings_out: str, quarantine_out: str) -> None:
+    """Replace the typed readings table and the quarantine table from the stored export lines."""
+    readings_, rejected = ingest_export_lines(_read(spark, root, "export_lines"), _read(spark, root, "export_files"))
+    readings_.write.mode("overwrite").parquet(readings_out)
+    rejected.write.mode("overwrite").parquet(quarantine_out)
+
+
 # --- dashboards --------------------------------------------------------------------
 
 
