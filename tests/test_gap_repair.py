@@ -179,3 +179,9 @@ def test_missing_runs_match_model(spark):
         else:
             i += 1
     assert [(r.run_start, r.run_end, r.run_rows, r.eligible, r.filled) for r in got] == runs
+
+
+def test_gap_lengths_count_rows_of_each_run(spark):
+    rows = series(1, [1.0, N, N, 2.0, N, 3.0, N, N, N])
+    got = gapfill.gap_lengths(current_readings(readings_frame(spark, rows), keep_chunk=True))
+    assert [r.gap_rows for r in got.orderBy("reading_ts").collect()] == [None, 2, 2, None, 1, None, 3, 3, 3]

@@ -121,3 +121,16 @@ def test_peak_band_does_not_wrap(spark):
     assert hours.where(in_band(F.col("h"), 22, 6)).count() == 0
     assert hours.where(in_band(F.col("h"), 0, 24)).count() == 24
     assert [r.h for r in hours.where(in_band(F.col("h"), 6, 22)).orderBy("h").collect()] == list(range(6, 22))
+
+
+def test_band_split_and_peak_day(spark, clean):
+    split = tariffs.split_peak_energy(clean).collect()
+    for r in split:
+        assert math.isclose(r.peak_kwh + r.offpeak_kwh, r.total_wh / 1000.0)
+        assert (r.peak_kwh == 0.0) != r.is_peak
+    daily = spark.createDataFrame(
+        [(1, dt.date(2008, 3, 2), 5.0), (1, dt.date(2008, 3, 1), 5.0), (1, dt.date(2008, 3, 3), 1.0)],
+        "meter_id long, day date, kwh double",
+    )
+    top = one(tariffs.peak_day(daily, ["meter_id"]))
+    assert (top.peak_day, top.peak_day_kwh) == (dt.date(2008, 3, 1), 5.0)

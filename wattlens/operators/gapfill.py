@@ -225,3 +225,15 @@ def missing_runs(current: DataFrame, max_gap: int = MAX_GAP_ROWS, col: str = ACT
         eligible.alias("eligible"),
         (eligible & (F.col("_run") > 0)).alias("filled"),
     )
+
+
+def gap_lengths(current: DataFrame, col: str = ACTIVE_POWER) -> DataFrame:
+    """Add ``gap_rows``, the length of the run of missing ``col`` holding each missing row.
+
+    Present rows get NULL. Runs are counted in rows, per meter in time order;
+    absent times neither break nor extend a run.
+    """
+    attached = attach_neighbours(current, (col,))
+    return attached.withColumn("gap_rows", F.when(F.col(col).isNull(), run_length(col))).select(
+        *current.columns, "gap_rows"
+    )

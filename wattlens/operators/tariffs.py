@@ -191,3 +191,24 @@ def fleet_tou_savings_top(energy: DataFrame, n: int = 20) -> DataFrame:
     order = [F.col("saving_eur").desc(), F.col("meter_id").asc()]
     top = per_meter.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def split_peak_energy(df: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Add ``is_peak``, ``peak_kwh`` and ``offpeak_kwh``: a row's kWh in its own band, 0 in the other.
+
+    A missing reading stays NULL in its own band.
+    """
+    kwh = F.col("total_wh") / 1000.0
+    return df.withColumn("is_peak", is_peak(tariff)).withColumns(
+        {
+            "peak_kwh": F.when(F.col("is_peak"), kwh).otherwise(F.lit(0.0)),
+            "offpeak_kwh": F.when(~F.col("is_peak"), kwh).otherwise(F.lit(0.0)),
+        }
+    )
+
+
+def peak_day(daily: DataFrame, keys: Sequence[str], day: str = "day", value: str = "kwh") -> DataFrame:
+    """Per key, the day with the largest value and that value; the earliest day wins a tie."""
+    return daily.groupBy(*keys).agg(
+        F.min_by(day, F.struct(-F.col(value), F.col(day))).alias("peak_day"), F.max(value).alias("peak_day_kwh")
+    )
