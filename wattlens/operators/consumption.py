@@ -25,24 +25,32 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
 
     Columns: ``rows``, ``ap_sum``/``ap_n`` (non-null active power),
     ``wh_sum``/``wh_n`` (non-null ``total_wh``), ``s1``/``s2``/``s3``/``unmetered``
-    sums of the circuits (NULL when a column has no value in the hour), and
-    exact fixed-point sums ``ap_units`` and ``wh_units`` for rounded figures. The
-    rollup shrinks minute data 60 times and second data 3,600 times, and all
-    range, tariff and report selections work on it instead of the readings.
+    sums of the circuits (NULL when a column has no value in the hour), exact
+    fixed-point sums ``ap_units`` and ``wh_units`` for rounded figures, and the
+    flag counts ``missing``, ``filled``, ``violations`` and ``negative_unmetered``.
+
+    The rollup shrinks minute data 60 times and second data 3,600 times; range,
+    tariff, report and quality figures all work on it instead of the readings.
     """
-    return clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(
+    ap = _ap()
+    aggs = (
         F.count(F.lit(1)).alias("rows"),
-        F.sum(_ap()).alias("ap_sum"),
-        F.count(_ap()).alias("ap_n"),
+        F.sum(ap).alias("ap_sum"),
+        F.count(ap).alias("ap_n"),
         F.sum("total_wh").alias("wh_sum"),
         F.count("total_wh").alias("wh_n"),
         F.sum("sub_metering_1").alias("s1"),
         F.sum("sub_metering_2").alias("s2"),
         F.sum("sub_metering_3").alias("s3"),
         F.sum("unmetered_wh").alias("unmetered"),
-        exact_sum(_ap(), KW_UNITS).alias("ap_units"),
+        exact_sum(ap, KW_UNITS).alias("ap_units"),
         exact_sum("total_wh", WH_UNITS).alias("wh_units"),
+        F.count_if(ap.isNull()).alias("missing"),
+        F.count_if(F.col("was_filled")).alias("filled"),
+        F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")).alias("violations"),
+        F.count_if(F.col("negative_unmetered")).alias("negative_unmetered"),
     )
+    return clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(*aggs)
 
 
 def _mean_kw(digits: int | None):

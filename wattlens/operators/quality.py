@@ -188,3 +188,32 @@ def meter_quality_scorecard(
             (F.lit(100.0) * ratio("missing_before", "rows")).alias("missing_pct"),
         )
     )
+
+
+def scorecard_from_rollup(rollup: DataFrame, delivery_audit: DataFrame, completeness: DataFrame, min_days: float = COMPLETE_MONTH_DAYS) -> DataFrame:
+    """``meter_quality_scorecard`` from the hourly rollup's counts (``consumption.hourly_rollup``)."""
+    per_meter = rollup.groupBy("meter_id").agg(
+        F.sum("rows").alias("rows"),
+        (F.sum("missing") + F.sum("filled")).alias("missing_before"),
+        F.sum("missing").alias("missing_after"),
+        F.sum("violations").alias("violation_rows"),
+        F.sum("negative_unmetered").alias("negative_unmetered_rows"),
+    )
+    complete = completeness.groupBy("meter_id").agg(
+        F.count_if(F.col("days_of_data") >= min_days).alias("complete_months")
+    )
+    return (
+        per_meter.join(delivery_audit.select("meter_id", "corrected_times"), "meter_id", "left")
+        .join(complete, "meter_id", "left")
+        .select(
+            "meter_id",
+            F.col("rows").cast("long").alias("rows"),
+            F.col("missing_before").cast("long").alias("missing_before"),
+            F.col("missing_after").cast("long").alias("missing_after"),
+            F.col("violation_rows").cast("long").alias("violation_rows"),
+            F.col("negative_unmetered_rows").cast("long").alias("negative_unmetered_rows"),
+            F.coalesce("corrected_times", F.lit(0).cast("long")).alias("corrected_times"),
+            F.coalesce("complete_months", F.lit(0).cast("long")).alias("complete_months"),
+            (F.lit(100.0) * ratio("missing_before", "rows")).alias("missing_pct"),
+        )
+    )

@@ -212,3 +212,25 @@ def peak_day(daily: DataFrame, keys: Sequence[str], day: str = "day", value: str
     return daily.groupBy(*keys).agg(
         F.min_by(day, F.struct(-F.col(value), F.col(day))).alias("peak_day"), F.max(value).alias("peak_day_kwh")
     )
+
+
+def annual_bills_from_rollup(rollup: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """``annual_bills`` from the hourly rollup (``consumption.hourly_rollup``)."""
+    peak = in_band(F.col("hour"), tariff.peak_start, tariff.peak_end)
+    per_year = rollup.groupBy("meter_id", F.year("day").cast("int").alias("year")).agg(
+        (sum0("wh_sum") / 1000.0).alias("kwh"),
+        _kwh_where(peak, "wh_sum").alias("peak_kwh"),
+        _kwh_where(~peak, "wh_sum").alias("offpeak_kwh"),
+    )
+    filled = fill_calendar(per_year, ["meter_id"], "year", "year", {"kwh": 0.0, "peak_kwh": 0.0, "offpeak_kwh": 0.0})
+    return price_bills(filled, tariff)
+
+
+def circuit_peak_share_from_rollup(rollup: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """``circuit_peak_share`` of the water-heater circuit from the hourly rollup."""
+    peak = in_band(F.col("hour"), tariff.peak_start, tariff.peak_end)
+    return (
+        rollup.groupBy("meter_id", F.year("day").cast("int").alias("year"))
+        .agg((sum0("s3") / 1000.0).alias("sub3_kwh"), _kwh_where(peak, "s3").alias("sub3_peak_kwh"))
+        .withColumn("peak_pct", F.lit(100.0) * ratio("sub3_peak_kwh", "sub3_kwh"))
+    )

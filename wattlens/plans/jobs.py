@@ -17,7 +17,7 @@ from wattlens.plans.clean import clean_meter_readings as _clean_from
 from wattlens.plans.clean import write_clean_table
 from wattlens.schema import MEASURES
 from wattlens.sources.exports import ingest_export_lines
-from wattlens.sources.sinks import write_partitioned
+from wattlens.sources.sinks import reuse_point, write_partitioned
 from wattlens.sources.tables import read_table
 
 
@@ -128,11 +128,16 @@ def latest_complete_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.latest_complete_month(quality.month_completeness(_clean(spark, root), _read(spark, root, "meters")))
 
 
+def _rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rollup of the clean readings, stored once when several branches read it."""
+    return reuse_point(consumption.hourly_rollup(_clean(spark, root)))
+
+
 def meter_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
+    rollup = _rollup(spark, root)
     audit = readings.duplicate_audit(_read(spark, root, "meter_readings"))
-    completeness = quality.month_completeness(clean, _read(spark, root, "meters"))
-    return quality.meter_quality_scorecard(clean, audit, completeness)
+    completeness = reports.completeness_from_rollup(rollup, _read(spark, root, "meters"))
+    return quality.scorecard_from_rollup(rollup, audit, completeness)
 
 
 # --- consumption ------------------------------------------------------------------
@@ -202,8 +207,10 @@ def shiftable_load_by_circuit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tou_after_load_shift(spark: SparkSession, root: str) -> DataFrame:
-    clean = _clean(spark, root)
-    return tariffs.tou_after_load_shift(tariffs.annual_bills(clean), tariffs.circuit_peak_share(clean))
+    rollup = _rollup(spark, root)
+    return tariffs.tou_after_load_shift(
+        tariffs.annual_bills_from_rollup(rollup), tariffs.circuit_peak_share_from_rollup(rollup)
+    )
 
 
 def fleet_tariff_bills(spark: SparkSession, root: str) -> DataFrame:
@@ -219,7 +226,7 @@ def fleet_tou_savings_top(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rollup = consumption.hourly_rollup(_clean(spark, root))
+    rollup = _rollup(spark, root)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     resolved = reports.resolve_requests(_read(spark, root, "report_requests"), latest)
     return rollup, resolved
@@ -253,7 +260,7 @@ def monthly_report_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """The report summary of every meter's latest complete month at the default rates."""
-    rollup = consumption.hourly_rollup(_clean(spark, root))
+    rollup = _rollup(spark, root)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     implicit = latest.select(
         F.col("meter_id").alias("request_id"), "meter_id", F.lit(None).cast("string").alias("month"),
@@ -285,7 +292,7 @@ def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "
 
 def write_fleet_reports(spark: SparkSession, root: str, out: str) -> None:
     """Store the summary, daily and hourly tables of every meter's latest complete month."""
-    rollup = consumption.hourly_rollup(_clean(spark, root))
+    rollup = _rollup(spark, root)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     implicit = latest.select(
         F.col("meter_id").alias("request_id"), "meter_id", F.lit(None).cast("string").alias("month"),
@@ -325,7 +332,7 @@ def write_export_ingest(spark: SparkSession, root: str, readings_out: str, quara
 
 def _selection(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     views = _read(spark, root, "dashboard_views")
-    rollup = consumption.hourly_rollup(_clean(spark, root))
+    rollup = _rollup(spark, root)
     return dashboards.select_views(rollup, views), views
 
 
