@@ -65,3 +65,32 @@ def test_incremental_upsert_equals_rebuild(spark, tmp_path):
     upsert_clean_table(spark, path, feed, new_rows, meters)
     expected = clean_meter_readings(feed, meters).toPandas()
     assert_same_rows(read_clean_table(spark, path).toPandas(), expected, ["meter_id", "reading_ts"])
+
+
+def test_catalog_table_and_ad_hoc_sql(spark, tmp_path):
+    from wattlens.sources.sinks import create_readings_table, write_table
+    from wattlens.sources.tables import run_sql
+
+    create_readings_table(spark, "readings_empty", location=str(tmp_path / "empty"))
+    assert spark.table("readings_empty").count() == 0
+    assert dict(spark.table("readings_empty").dtypes)["reading_ts"] == "timestamp_ntz"
+    frame = readings_frame(spark, _rows(1))
+    write_table(frame.drop("received_at"), "readings_copy")
+    out = run_sql(spark, "SELECT count(*) AS n FROM r WHERE global_active_power IS NULL", r=spark.table("readings_copy"))
+    assert out.first().n == sum(1 for r in _rows(1) if r["global_active_power"] is None)
+    spark.sql("DROP TABLE IF EXISTS readings_empty")
+    spark.sql("DROP TABLE IF EXISTS readings_copy")
+
+
+def test_report_tables_are_written_under_their_month(spark, tmp_path):
+    from tests.conftest import data_dir
+    from wattlens.plans import jobs
+
+    out = str(tmp_path / "reports")
+    jobs.write_monthly_reports(spark, data_dir("sf0.001"), out)
+    summary = spark.read.parquet(f"{out}/summary")
+    expected = jobs.monthly_report(spark, data_dir("sf0.001"))
+    assert summary.count() == expected.count()
+    for name in ("summary", "daily", "hourly"):
+        months = [p for p in os.listdir(f"{out}/{name}") if p.startswith("month=")]
+        assert months or expected.count() == 0

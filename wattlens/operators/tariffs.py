@@ -234,3 +234,13 @@ def circuit_peak_share_from_rollup(rollup: DataFrame, tariff: Tariff = DEFAULT_T
         .agg((sum0("s3") / 1000.0).alias("sub3_kwh"), _kwh_where(peak, "s3").alias("sub3_peak_kwh"))
         .withColumn("peak_pct", F.lit(100.0) * ratio("sub3_peak_kwh", "sub3_kwh"))
     )
+
+
+def daily_band_energy(clean: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> DataFrame:
+    """Per meter and day with rows: total, peak and off-peak kWh (0 when a band has no value)."""
+    peak = is_peak(tariff)
+    return clean.groupBy("meter_id", F.to_date("reading_ts").alias("day")).agg(
+        (sum0("total_wh") / 1000.0).alias("kwh"),
+        _kwh_where(peak).alias("peak_kwh"),
+        _kwh_where(~peak).alias("offpeak_kwh"),
+    )

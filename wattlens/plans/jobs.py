@@ -222,6 +222,16 @@ def fleet_tou_savings_top(spark: SparkSession, root: str) -> DataFrame:
     return tariffs.fleet_tou_savings_top(energy)
 
 
+def daily_band_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter and day with rows, energy in the standard peak (06-22) and off-peak bands, unrounded."""
+    return tariffs.daily_band_energy(_clean(spark, root))
+
+
+def meter_peak_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per meter, the day with the most energy over the whole period; the earliest day wins a tie."""
+    return tariffs.peak_day(consumption.daily_energy(_clean(spark, root)), ["meter_id"])
+
+
 # --- monthly reports ---------------------------------------------------------------
 
 

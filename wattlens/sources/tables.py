@@ -42,3 +42,31 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     which adaptive execution may still turn into a broadcast at run time.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int = 1,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Scan a database table over JDBC, split into ``num_partitions`` parallel range reads.
+
+    Timestamps without a zone stay ``TIMESTAMP_NTZ``. Without a partition column
+    the table is read by a single task, so give one for anything large.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("preferTimestampNTZ", True)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
