@@ -67,11 +67,6 @@ def _kwh_total(col: str, digits: int | None):
     return rounded_total(exact_sum(col, WH_UNITS), WH_UNITS, 1 / 1000, digits)
 
 
-def mean_kw(sum_col: str = "ap_sum", n_col: str = "ap_n"):
-    """Mean active power from rolled-up sums: NULL when no reading had a value."""
-    return ratio(F.sum(sum_col), F.sum(n_col))
-
-
 def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     """Mean active power per meter and hour of day over all readings.
 

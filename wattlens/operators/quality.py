@@ -156,42 +156,16 @@ def quality_log(clean: DataFrame) -> DataFrame:
 
 
 def meter_quality_scorecard(
-    clean: DataFrame, delivery_audit: DataFrame, completeness: DataFrame, min_days: float = COMPLETE_MONTH_DAYS
+    rollup: DataFrame, delivery_audit: DataFrame, completeness: DataFrame, min_days: float = COMPLETE_MONTH_DAYS
 ) -> DataFrame:
     """One scorecard row per meter: missing data, repairs, violations, reconciliation,
-    corrections and complete months. All inputs are per-meter aggregates, so the
-    joins are between small tables."""
-    per_meter = clean.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_if(_ap().isNull()) + F.count_if(F.col("was_filled"))).alias("missing_before"),
-        F.count_if(_ap().isNull()).alias("missing_after"),
-        F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")).alias(
-            "violation_rows"
-        ),
-        F.count_if(F.col("negative_unmetered")).alias("negative_unmetered_rows"),
-    )
-    complete = completeness.groupBy("meter_id").agg(
-        F.count_if(F.col("days_of_data") >= min_days).alias("complete_months")
-    )
-    return (
-        per_meter.join(delivery_audit.select("meter_id", "corrected_times"), "meter_id", "left")
-        .join(complete, "meter_id", "left")
-        .select(
-            "meter_id",
-            "rows",
-            "missing_before",
-            "missing_after",
-            "violation_rows",
-            "negative_unmetered_rows",
-            F.coalesce("corrected_times", F.lit(0).cast("long")).alias("corrected_times"),
-            F.coalesce("complete_months", F.lit(0).cast("long")).alias("complete_months"),
-            (F.lit(100.0) * ratio("missing_before", "rows")).alias("missing_pct"),
-        )
-    )
+    corrections and complete months.
 
-
-def scorecard_from_rollup(rollup: DataFrame, delivery_audit: DataFrame, completeness: DataFrame, min_days: float = COMPLETE_MONTH_DAYS) -> DataFrame:
-    """``meter_quality_scorecard`` from the hourly rollup's counts (``consumption.hourly_rollup``)."""
+    Counts come from the hourly rollup of the clean readings
+    (``consumption.hourly_rollup``), corrections from the delivery audit and
+    complete months from month completeness; all are per-meter tables, so the
+    joins are between small tables.
+    """
     per_meter = rollup.groupBy("meter_id").agg(
         F.sum("rows").alias("rows"),
         (F.sum("missing") + F.sum("filled")).alias("missing_before"),

@@ -137,7 +137,7 @@ def meter_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     rollup = _rollup(spark, root)
     audit = readings.duplicate_audit(_read(spark, root, "meter_readings"))
     completeness = reports.completeness_from_rollup(rollup, _read(spark, root, "meters"))
-    return quality.scorecard_from_rollup(rollup, audit, completeness)
+    return quality.meter_quality_scorecard(rollup, audit, completeness)
 
 
 # --- consumption ------------------------------------------------------------------

@@ -1,12 +1,10 @@
-"""Parameters shared by the operators: tariffs, limits and session setup."""
+"""Parameters shared by the operators: tariffs, limits and defaults."""
 
 from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-
 
 @dataclass(frozen=True)
 class Tariff:
@@ -56,19 +54,3 @@ DASHBOARD_DEFAULT_END = _dt.date(2008, 12, 31)
 
 # Dimension tables up to this many rows are broadcast to the readings side.
 BROADCAST_MAX_ROWS = 5_000_000
-
-
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    The cluster setting wins. ``fallback`` is used and registered only when the
-    session names none, which is the case in local tests.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
