@@ -3,8 +3,12 @@
 A floating-point sum depends on the order of its terms, so a total that is
 exactly a rounding halfway point (common with decimal meter data) can land on
 either side of it. Values are scaled to integer units (micro-watt-hours,
-nano-kilowatts) and summed as decimals, which is exact and order-independent;
+nano-kilowatts) and summed as integers, which is exact and order-independent;
 the rounded result is then an exact half-to-even division.
+
+Integer sums run as 64-bit longs inside bounded groups (an hour or a day of
+one meter: at most 86,400 readings, far from overflow); totals over longer
+spans add those day sums as decimals (``exact_total``).
 """
 
 from __future__ import annotations
@@ -18,16 +22,22 @@ KW_UNITS = 10**9  # nano-kilowatts per kW
 
 
 def units(c: Column | str, per_unit: int) -> Column:
-    """The value in integer units, as an exact decimal; NULL stays NULL."""
+    """The value in integer units, as a long; NULL stays NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.rint(col * F.lit(float(per_unit))).cast("decimal(20,0)")
+    return F.rint(col * F.lit(float(per_unit))).cast("long")
 
 
 def exact_sum(c: Column | str, per_unit: int) -> Column:
-    """Exact sum of a column in integer units (a decimal aggregate, NULL when no value)."""
+    """Exact sum in integer units over a bounded group (a long aggregate, NULL when no value)."""
     return F.sum(units(c, per_unit))
 
 
+def exact_total(partial_sums: Column | str) -> Column:
+    """Exact total of per-group integer sums over any number of groups (a decimal aggregate)."""
+    col = F.col(partial_sums) if isinstance(partial_sums, str) else partial_sums
+    return F.sum(col.cast("decimal(38,0)"))
+
+
 def half_even_quotient(num: Column, den: Column) -> Column:
     """``num / den`` rounded half to even, for decimal or integral operands, ``den > 0``."""
     a = F.abs(num).cast("decimal(30,0)")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.functions import day_of, day_type, hour_of, is_weekend, normalize_region, ratio, sum0
-from wattlens.functions.exact import KW_UNITS, WH_UNITS, exact_sum, rounded_mean, rounded_total
+from wattlens.functions.exact import KW_UNITS, WH_UNITS, exact_sum, exact_total, rounded_mean, rounded_total
 from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import ACTIVE_POWER, CIRCUITS
 
@@ -20,7 +22,35 @@ def _ap():
 FOUR_WAY = (*CIRCUITS, ("unmetered", "unmetered_wh"))
 
 
-def hourly_rollup(clean: DataFrame) -> DataFrame:
+def _rollup_aggregates() -> dict[str, Column]:
+    ap = _ap()
+    return {
+        "rows": F.count(F.lit(1)),
+        "ap_sum": F.sum(ap),
+        "ap_n": F.count(ap),
+        "wh_sum": F.sum("total_wh"),
+        "wh_n": F.count("total_wh"),
+        "s1": F.sum("sub_metering_1"),
+        "s2": F.sum("sub_metering_2"),
+        "s3": F.sum("sub_metering_3"),
+        "unmetered": F.sum("unmetered_wh"),
+        "ap_units": exact_sum(ap, KW_UNITS),
+        "wh_units": exact_sum("total_wh", WH_UNITS),
+        "missing": F.count_if(ap.isNull()),
+        "filled": F.count_if(F.col("was_filled")),
+        "violations": F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")),
+        "negative_unmetered": F.count_if(F.col("negative_unmetered")),
+    }
+
+
+# Rollup columns each family of figures reads.
+REPORT_SUMS = ("rows", "ap_n", "ap_units", "wh_units")
+DASHBOARD_SUMS = ("rows", "ap_sum", "ap_n", "wh_sum", "s1", "s2", "s3", "unmetered")
+SCORECARD_SUMS = ("rows", "ap_n", "missing", "filled", "violations", "negative_unmetered")
+BILL_SUMS = ("rows", "wh_sum", "s3")
+
+
+def hourly_rollup(clean: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per meter, day and hour of day: row count and the sums every report needs.
 
     Columns: ``rows``, ``ap_sum``/``ap_n`` (non-null active power),
@@ -28,43 +58,25 @@ def hourly_rollup(clean: DataFrame) -> DataFrame:
     sums of the circuits (NULL when a column has no value in the hour), exact
     fixed-point sums ``ap_units`` and ``wh_units`` for rounded figures, and the
     flag counts ``missing``, ``filled``, ``violations`` and ``negative_unmetered``.
+    ``columns`` keeps only the named sums, so a job that stores its rollup
+    cleans only the measures those sums need.
 
     The rollup shrinks minute data 60 times and second data 3,600 times; range,
     tariff, report and quality figures all work on it instead of the readings.
     """
-    ap = _ap()
-    aggs = (
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(ap).alias("ap_sum"),
-        F.count(ap).alias("ap_n"),
-        F.sum("total_wh").alias("wh_sum"),
-        F.count("total_wh").alias("wh_n"),
-        F.sum("sub_metering_1").alias("s1"),
-        F.sum("sub_metering_2").alias("s2"),
-        F.sum("sub_metering_3").alias("s3"),
-        F.sum("unmetered_wh").alias("unmetered"),
-        exact_sum(ap, KW_UNITS).alias("ap_units"),
-        exact_sum("total_wh", WH_UNITS).alias("wh_units"),
-        F.count_if(ap.isNull()).alias("missing"),
-        F.count_if(F.col("was_filled")).alias("filled"),
-        F.count_if(F.col("voltage_violation") | F.col("negative_power") | F.col("negative_submeter")).alias("violations"),
-        F.count_if(F.col("negative_unmetered")).alias("negative_unmetered"),
+    aggs = _rollup_aggregates()
+    wanted = list(columns) if columns is not None else list(aggs)
+    return clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(
+        *[aggs[c].alias(c) for c in wanted]
     )
-    return clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(*aggs)
-
-
-def _mean_kw(digits: int | None):
-    """Mean active power; rounded half to even from an exact sum when ``digits`` is given."""
-    if digits is None:
-        return F.avg(_ap())
-    return rounded_mean(exact_sum(_ap(), KW_UNITS), F.count(_ap()), KW_UNITS, digits)
 
 
-def _kwh_total(col: str, digits: int | None):
-    """Sum of a Wh column in kWh, NULL without values; rounded half to even when ``digits`` is given."""
-    if digits is None:
-        return F.sum(col) / 1000.0
-    return rounded_total(exact_sum(col, WH_UNITS), WH_UNITS, 1 / 1000, digits)
+def _day_units(clean: DataFrame, keys: Sequence[str], columns: Sequence[str], per_unit: int) -> DataFrame:
+    """Per key and day: exact integer sums of ``columns`` (named ``_u_<column>``) and value counts."""
+    aggs = []
+    for c in columns:
+        aggs += [exact_sum(c, per_unit).alias(f"_u_{c}"), F.count(c).alias(f"_n_{c}")]
+    return clean.groupBy(*keys, day_of("reading_ts").alias("_day")).agg(*aggs)
 
 
 def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
@@ -73,13 +85,25 @@ def hourly_load_curve(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     Hours with rows but no value give NULL; hours without rows are absent.
     Means are over readings, never means of daily means.
     """
-    return clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(_mean_kw(digits).alias("avg_active_kw"))
+    if digits is None:
+        return clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(F.avg(_ap()).alias("avg_active_kw"))
+    parts = clean.groupBy("meter_id", hour_of("reading_ts").alias("hour"), day_of("reading_ts").alias("_day")).agg(
+        exact_sum(_ap(), KW_UNITS).alias("_u"), F.count(_ap()).alias("_n")
+    )
+    return parts.groupBy("meter_id", "hour").agg(
+        rounded_mean(exact_total("_u"), F.sum("_n"), KW_UNITS, digits).alias("avg_active_kw")
+    )
 
 
 def day_type_average(clean: DataFrame, digits: int | None = 3) -> DataFrame:
     """Mean active power on weekdays and on weekends per meter."""
-    return clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(
-        _mean_kw(digits).alias("avg_active_kw")
+    if digits is None:
+        return clean.groupBy("meter_id", day_type("reading_ts").alias("day_type")).agg(F.avg(_ap()).alias("avg_active_kw"))
+    parts = clean.groupBy("meter_id", day_type("reading_ts").alias("day_type"), day_of("reading_ts").alias("_day")).agg(
+        exact_sum(_ap(), KW_UNITS).alias("_u"), F.count(_ap()).alias("_n")
+    )
+    return parts.groupBy("meter_id", "day_type").agg(
+        rounded_mean(exact_total("_u"), F.sum("_n"), KW_UNITS, digits).alias("avg_active_kw")
     )
 
 
@@ -98,7 +122,10 @@ def load_curve_by_day_type(clean: DataFrame) -> DataFrame:
 
 def monthly_energy(clean: DataFrame, digits: int | None = 1) -> DataFrame:
     """Total energy per meter and month with rows; NULL when no reading had a value."""
-    return clean.groupBy("meter_id", "month").agg(_kwh_total("total_wh", digits).alias("total_kwh"))
+    if digits is None:
+        return clean.groupBy("meter_id", "month").agg((F.sum("total_wh") / 1000.0).alias("total_kwh"))
+    days = _day_units(clean, ["meter_id", "month"], ["total_wh"], WH_UNITS)
+    return days.groupBy("meter_id", "month").agg(_rounded_kwh("total_wh", digits).alias("total_kwh"))
 
 
 def daily_energy(clean: DataFrame) -> DataFrame:
@@ -112,7 +139,16 @@ def daily_energy(clean: DataFrame) -> DataFrame:
 def circuit_totals(clean: DataFrame, digits: int | None = 1) -> DataFrame:
     """Energy of each circuit and of the unmetered rest over the whole period, in kWh."""
     names = {"kitchen": "kitchen_kwh", "laundry": "laundry_kwh", "water_heater_ac": "water_heater_ac_kwh", "unmetered": "unmetered_kwh"}
-    return clean.groupBy("meter_id").agg(*[_kwh_total(col, digits).alias(names[c]) for c, col in FOUR_WAY])
+    if digits is None:
+        return clean.groupBy("meter_id").agg(*[(F.sum(col) / 1000.0).alias(names[c]) for c, col in FOUR_WAY])
+    days = _day_units(clean, ["meter_id"], [col for _, col in FOUR_WAY], WH_UNITS)
+    return days.groupBy("meter_id").agg(*[_rounded_kwh(col, digits).alias(names[c]) for c, col in FOUR_WAY])
+
+
+def _rounded_kwh(col: str, digits: int) -> Column:
+    """kWh from per-day integer Wh sums, rounded half to even; NULL when the column had no value."""
+    total = rounded_total(exact_total(f"_u_{col}"), WH_UNITS, 1 / 1000, digits)
+    return F.when(F.sum(f"_n_{col}") > 0, total)
 
 
 def four_way_shares(df: DataFrame, keys: list[str], sums: dict[str, str]) -> DataFrame:

@@ -128,13 +128,13 @@ def latest_complete_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.latest_complete_month(quality.month_completeness(_clean(spark, root), _read(spark, root, "meters")))
 
 
-def _rollup(spark: SparkSession, root: str) -> DataFrame:
-    """The hourly rollup of the clean readings, stored once when several branches read it."""
-    return reuse_point(consumption.hourly_rollup(_clean(spark, root)))
+def _rollup(spark: SparkSession, root: str, columns) -> DataFrame:
+    """The hourly rollup of the clean readings with the given sums, stored once for several branches."""
+    return reuse_point(consumption.hourly_rollup(_clean(spark, root), columns))
 
 
 def meter_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.SCORECARD_SUMS)
     audit = readings.duplicate_audit(_read(spark, root, "meter_readings"))
     completeness = reports.completeness_from_rollup(rollup, _read(spark, root, "meters"))
     return quality.meter_quality_scorecard(rollup, audit, completeness)
@@ -207,7 +207,7 @@ def shiftable_load_by_circuit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tou_after_load_shift(spark: SparkSession, root: str) -> DataFrame:
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.BILL_SUMS)
     return tariffs.tou_after_load_shift(
         tariffs.annual_bills_from_rollup(rollup), tariffs.circuit_peak_share_from_rollup(rollup)
     )
@@ -236,7 +236,7 @@ def meter_peak_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.REPORT_SUMS)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     resolved = reports.resolve_requests(_read(spark, root, "report_requests"), latest)
     return rollup, resolved
@@ -270,7 +270,7 @@ def monthly_report_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """The report summary of every meter's latest complete month at the default rates."""
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.REPORT_SUMS)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     implicit = latest.select(
         F.col("meter_id").alias("request_id"), "meter_id", F.lit(None).cast("string").alias("month"),
@@ -302,7 +302,7 @@ def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "
 
 def write_fleet_reports(spark: SparkSession, root: str, out: str) -> None:
     """Store the summary, daily and hourly tables of every meter's latest complete month."""
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.REPORT_SUMS)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     implicit = latest.select(
         F.col("meter_id").alias("request_id"), "meter_id", F.lit(None).cast("string").alias("month"),
@@ -342,7 +342,7 @@ def write_export_ingest(spark: SparkSession, root: str, readings_out: str, quara
 
 def _selection(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     views = _read(spark, root, "dashboard_views")
-    rollup = _rollup(spark, root)
+    rollup = _rollup(spark, root, consumption.DASHBOARD_SUMS)
     return dashboards.select_views(rollup, views), views
 
 

@@ -147,16 +147,16 @@ def upsert_partitioned(
 def reuse_point(df: DataFrame) -> DataFrame:
     """Store ``df`` once in the session's checkpoint folder, for plans that read it several times.
 
-    Branches of a lazy plan each recompute their inputs; a checkpoint in the
-    shared folder named by ``spark.checkpoint.dir`` is computed once, survives
-    the loss of executors and cuts the lineage. Without a configured folder the
+    Branches of a lazy plan each recompute their inputs. Written once as a
+    Parquet table in the shared folder named by ``spark.checkpoint.dir``, the
+    result is computed once, survives the loss of executors and cuts the
+    lineage; each run writes a new folder. Without a configured folder the
     DataFrame is returned unchanged and the plan stays lazy.
     """
     spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            return df
-        sc.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        return df
+    path = f"{folder.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
