@@ -94,3 +94,31 @@ def test_report_tables_are_written_under_their_month(spark, tmp_path):
     for name in ("summary", "daily", "hourly"):
         months = [p for p in os.listdir(f"{out}/{name}") if p.startswith("month=")]
         assert months or expected.count() == 0
+
+
+def test_incremental_upsert_with_anchors_near_and_far(spark, tmp_path):
+    import random
+
+    from tests.test_gap_repair import _random_series
+    from wattlens.schema import MEASURES
+
+    rng = random.Random(21)
+    rows = []
+    for mid, step in ((1, 10), (2, 30)):
+        rows += _random_series(rng, mid, 900, step)[2]
+    # Meter 2 has a week-long outage of every measure, so anchors around a late row there are far away.
+    for r in rows:
+        if r["meter_id"] == 2 and dt.datetime(2008, 2, 5) <= r["reading_ts"] < dt.datetime(2008, 2, 12):
+            for m in MEASURES:
+                r[m] = None
+    early, late = dt.datetime(2011, 1, 1), dt.datetime(2011, 2, 1)
+    base = [dict(r, received_at=early) for r in rows]
+    picks = rng.sample(range(len(rows)), 25) + [i for i, r in enumerate(rows) if r["meter_id"] == 2][330:333]
+    fixes = [dict(rows[i], global_active_power=rng.choice([None, 1.25, 3.5]), received_at=late) for i in picks]
+    meters = meters_frame(spark, {1: 600, 2: 1800})
+    feed = readings_frame(spark, base + fixes)
+    path = str(tmp_path / "clean")
+    write_clean_table(clean_meter_readings(feed.where(F.col("received_at") < late), meters), path)
+    upsert_clean_table(spark, path, feed, feed.where(F.col("received_at") >= late), meters)
+    expected = clean_meter_readings(feed, meters).toPandas()
+    assert_same_rows(read_clean_table(spark, path).toPandas(), expected, ["meter_id", "reading_ts"])

@@ -11,6 +11,11 @@ The upsert therefore recomputes exactly the segments between anchors that
 contain a touched reading (with their bounding anchors), and rewrites the
 month partitions holding those rows. Everything else in the table stays as
 stored. Running it again with the same deliveries rewrites identical content.
+
+Anchors are searched first within a few days around each touched day, so a
+batch reads and windows only those days. A meter with a touched reading whose
+anchors lie outside that window (a long outage, or the start or end of its
+series) is handled from its whole history instead.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.operators.gapfill import attach_neighbours
-from wattlens.operators.readings import current_readings
+from wattlens.operators.readings import CHUNK, current_readings
 from wattlens.plans.clean import clean_current
 from wattlens.schema import CLEAN_COLUMNS, MEASURES
 from wattlens.sources.sinks import upsert_partitioned
@@ -59,16 +64,69 @@ def touched_segments(current: DataFrame, touched: DataFrame) -> DataFrame:
     return opens.unionByName(closes).select(*current.columns).distinct()
 
 
+# Days on each side of a touched day searched for anchors before a meter's whole history is read.
+ANCHOR_WINDOW_DAYS = 3
+
+
+def _window_days(touched: DataFrame, days: int) -> DataFrame:
+    """``(meter_id, chunk day)`` within ``days`` of a touched reading's day."""
+    touched_days = touched.select("meter_id", F.to_date("reading_ts").alias("_d")).distinct()
+    return touched_days.select(
+        "meter_id",
+        F.explode(F.sequence(F.date_sub("_d", days), F.date_add("_d", days))).alias(CHUNK),
+    ).distinct()
+
+
+def _unresolved_meters(current_window: DataFrame, touched: DataFrame, days: int) -> list[int]:
+    """Meters with a touched reading whose anchors are not both within ``days`` of its day."""
+    marks = touched.select("meter_id", "reading_ts", F.lit(True).alias("_touched")).distinct()
+    all_present = F.lit(True)
+    for m in MEASURES:
+        all_present = all_present & F.col(m).isNotNull()
+    marked = current_window.join(marks, ["meter_id", "reading_ts"], "left").withColumn(
+        _ANCHOR, F.when(all_present & F.col("_touched").isNull(), F.lit(1.0))
+    )
+    located = attach_neighbours(marked, (_ANCHOR,)).where(F.col("_touched"))
+    day = F.to_date("reading_ts")
+    prev_t, next_t = F.col(f"_prev_{_ANCHOR}")["t"], F.col(f"_next_{_ANCHOR}")["t"]
+    ok = (
+        prev_t.isNotNull()
+        & next_t.isNotNull()
+        & (F.to_date(prev_t) >= F.date_sub(day, days))
+        & (F.to_date(next_t) <= F.date_add(day, days))
+    )
+    rows = located.where(~ok).select("meter_id").distinct().collect()
+    return sorted(r.meter_id for r in rows)
+
+
+def windowed_segments(current: DataFrame, touched: DataFrame, days: int = ANCHOR_WINDOW_DAYS) -> DataFrame:
+    """``touched_segments`` reading only the days around touched readings where that suffices.
+
+    ``current`` is the current-readings series with the chunk column; it is
+    filtered before any window runs. The list of meters needing their whole
+    history is small (at most one entry per meter) and decides the plan.
+    """
+    touched = touched.select("meter_id", "reading_ts").distinct()
+    window = current.join(_window_days(touched, days), ["meter_id", CHUNK], "left_semi")
+    wide = _unresolved_meters(window, touched, days)
+    if not wide:
+        return touched_segments(window, touched)
+    wide_meters = F.col("meter_id").isin(wide)
+    near = touched_segments(window.where(~wide_meters), touched.where(~wide_meters))
+    far = touched_segments(current.where(wide_meters), touched.where(wide_meters))
+    return near.unionByName(far)
+
+
 def clean_updates(readings: DataFrame, new_rows: DataFrame, meters: DataFrame) -> DataFrame:
     """Recomputed clean rows for every reading whose clean values the new rows may change.
 
     ``readings`` is the whole head-end feed (old and new deliveries); only the
-    meters with new rows are read.
+    meters with new rows are read, and of those mostly the days around the new rows.
     """
     meters_hit = new_rows.select("meter_id").distinct()
     feed = readings.join(meters_hit, "meter_id", "left_semi")
     current = current_readings(feed, keep_chunk=True)
-    segments = touched_segments(current, new_rows.select("meter_id", "reading_ts"))
+    segments = windowed_segments(current, new_rows.select("meter_id", "reading_ts"))
     return clean_current(segments, meters).select(*CLEAN_COLUMNS)
 
 

@@ -29,7 +29,7 @@ from wattlens.functions import day_of, month_key, nan_to_null, sum0
 from wattlens.operators.calendar import fill_calendar
 from wattlens.operators.readings import CHUNK
 from wattlens.plans.clean import clean_current
-from wattlens.plans.incremental import touched_segments
+from wattlens.plans.incremental import windowed_segments
 from wattlens.schema import CLEAN_COLUMNS, CURRENT_COLUMNS, MEASURES
 from wattlens.sources.exports import ingest_export_lines
 from wattlens.sources.sinks import path_exists, remove_own_folder, upsert_partitioned
@@ -104,7 +104,7 @@ def refresh_clean_rollups(
         .join(meters_hit, "meter_id", "left_semi")
         .withColumn(CHUNK, day_of("reading_ts"))
     )
-    recomputed = clean_current(touched_segments(current, touched), meters).select(*CLEAN_COLUMNS)
+    recomputed = clean_current(windowed_segments(current, touched), meters).select(*CLEAN_COLUMNS)
     # The recomputed rows feed three upserts: store them once so the batch plan stays small.
     stage = f"{clean_path.rstrip('/')}_batches/{uuid.uuid4().hex}"
     recomputed.write.mode("overwrite").parquet(stage)
