@@ -15,6 +15,7 @@ from wattlens.sources.sinks import upsert_partitioned
 
 
 def _rows(n_days=3):
+    """Half-hourly readings made up for the test, every eleventh without active power."""
     vals = [float(i % 7) if i % 11 else None for i in range(n_days * 48)]
     start = dt.datetime(2008, 1, 30, 0, 0)
     return series(1, vals, [30 * i for i in range(len(vals))], start=start, sub_metering_1=[1.0] * len(vals))

@@ -20,7 +20,7 @@ LATE = dt.datetime(2011, 3, 1)
 
 
 def _deliveries():
-    """Two meters over four days, then late rows: corrections, a filled gap and a new day."""
+    """Deliveries made up for the test: two meters over four days, then late rows (corrections, a filled gap, a new day)."""
     start = dt.datetime(2008, 1, 30, 22, 0)
     ap = [float(i % 5) + 0.5 if i % 9 else None for i in range(96)]
     first = series(1, ap, [60 * i for i in range(96)], start=start) + series(2, ap[:40], [30 * i for i in range(40)], start=start)

@@ -14,7 +14,7 @@ from wattlens.operators import consumption, dashboards, reports, tariffs
 from wattlens.plans.clean import clean_meter_readings
 from wattlens.schema import DASHBOARD_VIEWS, REPORT_REQUESTS
 
-# One-minute readings: 60 kW for one minute is 1 kWh; sub-meter 3 adds 0.5 kWh each.
+# Readings made up for the test, one minute each: 60 kW for one minute is 1 kWh; sub-meter 3 adds 0.5 kWh each.
 WEEK = [
     (dt.datetime(2008, 3, 1, 5, 59), 60.0),  # Saturday, off-peak
     (dt.datetime(2008, 3, 1, 6, 0), 120.0),  # peak
