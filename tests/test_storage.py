@@ -123,3 +123,24 @@ def test_incremental_upsert_with_anchors_near_and_far(spark, tmp_path):
     upsert_clean_table(spark, path, feed, feed.where(F.col("received_at") >= late), meters)
     expected = clean_meter_readings(feed, meters).toPandas()
     assert_same_rows(read_clean_table(spark, path).toPandas(), expected, ["meter_id", "reading_ts"])
+
+
+def test_table_writers_replace_their_tables(spark, tmp_path):
+    from tests.conftest import data_dir
+    from wattlens.plans import jobs
+
+    root = data_dir("sf0.001")
+    out = str(tmp_path)
+    for _ in range(2):  # a rerun replaces, never appends
+        jobs.write_quality_log(spark, root, f"{out}/quality_log")
+        jobs.write_annual_bills(spark, root, f"{out}/bills")
+        jobs.write_export_ingest(spark, root, f"{out}/exports", f"{out}/quarantine")
+        jobs.write_fleet_reports(spark, root, f"{out}/fleet")
+    assert spark.read.parquet(f"{out}/quality_log").count() == jobs.quality_log(spark, root).count()
+    assert spark.read.parquet(f"{out}/bills").count() == jobs.annual_bills(spark, root).count()
+    assert spark.read.parquet(f"{out}/exports").count() == jobs.ingest_raw_exports(spark, root).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == jobs.ingest_rejected_lines(spark, root).count()
+    expected = jobs.fleet_monthly_summary(spark, root)
+    # No meter may have a complete month at this scale: then the folder holds no rows.
+    summary = spark.read.schema(expected.schema).parquet(f"{out}/fleet/summary")
+    assert summary.count() == expected.count()
