@@ -144,3 +144,15 @@ def test_table_writers_replace_their_tables(spark, tmp_path):
     # No meter may have a complete month at this scale: then the folder holds no rows.
     summary = spark.read.schema(expected.schema).parquet(f"{out}/fleet/summary")
     assert summary.count() == expected.count()
+
+
+def test_report_tables_as_csv(spark, tmp_path):
+    from tests.conftest import data_dir
+    from wattlens.plans import jobs
+
+    out = str(tmp_path / "csv")
+    jobs.write_monthly_reports(spark, data_dir("sf0.001"), out, fmt="csv")
+    expected = jobs.monthly_report(spark, data_dir("sf0.001")).count()
+    if expected:
+        back = spark.read.option("header", True).csv(f"{out}/summary")
+        assert back.count() == expected and "total_cost_eur" in back.columns
