@@ -134,3 +134,18 @@ def test_band_split_and_peak_day(spark, clean):
     )
     top = one(tariffs.peak_day(daily, ["meter_id"]))
     assert (top.peak_day, top.peak_day_kwh) == (dt.date(2008, 3, 1), 5.0)
+
+
+def test_dashboard_bundle_and_kwh_columns(spark, clean):
+    from wattlens.operators.energy import to_kwh
+
+    views = spark.createDataFrame([(1, 1, dt.date(2008, 3, 1), dt.date(2008, 3, 3), 0.20, 0.12, 6, 22)], DASHBOARD_VIEWS)
+    tables = dashboards.dashboard_tables(consumption.hourly_rollup(clean), views, persist=True)
+    try:
+        assert sorted(tables) == ["circuit_shares", "daily_energy", "day_type_curve", "kpis", "load_curve", "selection"]
+        assert one(tables["kpis"]).readings == 5
+        assert [r.kwh for r in tables["daily_energy"].orderBy("day").collect()] == [10.0, 0.0, 5.0]
+    finally:
+        tables["selection"].unpersist()
+    k = to_kwh(clean).agg(F.sum("kwh").alias("k"), F.sum("sub3_kwh").alias("s")).first()
+    assert math.isclose(k.k, 15.0) and math.isclose(k.s, 2.5)
