@@ -2,7 +2,7 @@
 
 A floating-point sum depends on the order of its terms, so a total that is
 exactly a rounding halfway point (common with decimal meter data) can land on
-either side of it. Values are scaled to integer units (micro-watt-hours,
+either side of it. Values are scaled to integer units (microkilowatt-seconds,
 nano-kilowatts) and summed as integers, which is exact and order-independent;
 the rounded result is then an exact half-to-even division.
 
@@ -17,7 +17,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Integer units per unit of the measured value.
-WH_UNITS = 10**6  # micro-watt-hours per Wh
+# Millionths of a kilowatt-second: a reading's power times its interval is a whole number of
+# them, while watt-hours (a third of a tenth) would be rounded in every row.
+WH_UNITS = 3_600_000
 KW_UNITS = 10**9  # nano-kilowatts per kW
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions import month_key
@@ -25,31 +25,26 @@ def fill_calendar(
     per key and bucket, so its size follows the span of the series, not the
     number of readings.
     """
-    keys = list(keys)
+    # Each row also stands for the empty buckets up to its successor, so the input is read once.
+    successor = Window.partitionBy(*keys).orderBy(bucket)
+    here, after = F.col(bucket), F.lead(bucket).over(successor)
+    label = F.col("_bucket")
     if step == "day":
-        lo, hi = F.min(bucket), F.max(bucket)
-        series = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY"))
-        label = F.col("_b")
+        series = F.sequence(here, F.coalesce(F.date_sub(after, 1), here), F.expr("INTERVAL 1 DAY"))
     elif step == "month":
-        lo = F.to_date(F.concat(F.min(bucket), F.lit("-01")))
-        hi = F.to_date(F.concat(F.max(bucket), F.lit("-01")))
-        series = F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 MONTH"))
-        label = month_key(F.col("_b"))
+        here, after = (F.to_date(F.concat(month, F.lit("-01"))) for month in (here, after))
+        series = F.sequence(here, F.coalesce(F.add_months(after, -1), here), F.expr("INTERVAL 1 MONTH"))
+        label = month_key(label)
     elif step == "year":
-        lo, hi = F.min(bucket), F.max(bucket)
-        series = F.sequence(F.col("_lo"), F.col("_hi"))
-        label = F.col("_b")
+        series = F.sequence(here, F.coalesce(after - 1, here))
     else:
         raise ValueError(f"unknown calendar step {step!r}")
-    calendar = (
-        agg.groupBy(*keys)
-        .agg(lo.alias("_lo"), hi.alias("_hi"))
-        .select(*keys, F.explode(series).alias("_b"))
-        .select(*keys, label.alias(bucket))
-    )
-    filled = calendar.join(agg, [*keys, bucket], "left")
-    fills = {c: F.coalesce(F.col(c), v if isinstance(v, Column) else F.lit(v)) for c, v in defaults.items()}
-    return filled.withColumns(fills).select(*agg.columns)
+    spread = agg.withColumn("_series", series).select("*", F.posexplode("_series").alias("_place", "_bucket"))
+    fills = {c: v if isinstance(v, Column) else F.lit(v) for c, v in defaults.items()}
+    own = F.col("_place") == 0
+    values = {c: F.coalesce(F.when(own, F.col(c)), fills[c]) if c in fills else F.when(own, F.col(c)) for c in agg.columns}
+    values |= {c: F.col(c) for c in keys} | {bucket: label}
+    return spread.select(*[values[c].alias(c) for c in agg.columns])
 
 
 def filter_date_range(df: DataFrame, start, end, ts: str = "reading_ts") -> DataFrame:

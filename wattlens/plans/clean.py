@@ -12,12 +12,11 @@ from wattlens.operators.readings import CHUNK, current_readings
 from wattlens.schema import CLEAN_COLUMNS
 from wattlens.settings import MAX_GAP_ROWS
 from wattlens.sources.sinks import write_partitioned
-from wattlens.sources.tables import bounded_broadcast
 
 
 def meter_intervals(meters: DataFrame) -> DataFrame:
-    """``(meter_id, interval_seconds)`` of the registry, size-checked for broadcast."""
-    return bounded_broadcast(meters.select("meter_id", "interval_seconds"))
+    """``(meter_id, interval_seconds)`` of the registry."""
+    return meters.select("meter_id", "interval_seconds")
 
 
 def clean_current(current: DataFrame, meters: DataFrame, max_gap: int = MAX_GAP_ROWS, keep_chunk: bool = False) -> DataFrame:

@@ -25,8 +25,12 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _clean(spark: SparkSession, root: str) -> DataFrame:
-    return _clean_from(_read(spark, root, "meter_readings"), _read(spark, root, "meters"))
+def _clean(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Clean readings of all meters, or of those in ``wanted``; meters do not depend on each other."""
+    feed = _read(spark, root, "meter_readings")
+    if wanted is not None:
+        feed = feed.join(wanted.select("meter_id").distinct(), "meter_id", "left_semi")
+    return _clean_from(feed, _read(spark, root, "meters"))
 
 
 def _current(spark: SparkSession, root: str, keep_chunk: bool = False) -> DataFrame:
@@ -128,9 +132,9 @@ def latest_complete_month(spark: SparkSession, root: str) -> DataFrame:
     return quality.latest_complete_month(quality.month_completeness(_clean(spark, root), _read(spark, root, "meters")))
 
 
-def _rollup(spark: SparkSession, root: str, columns) -> DataFrame:
+def _rollup(spark: SparkSession, root: str, columns, wanted: DataFrame | None = None) -> DataFrame:
     """The hourly rollup of the clean readings with the given sums, stored once for several branches."""
-    return reuse_point(consumption.hourly_rollup(_clean(spark, root), columns))
+    return reuse_point(consumption.hourly_rollup(_clean(spark, root, wanted), columns))
 
 
 def meter_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
@@ -236,9 +240,10 @@ def meter_peak_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _report_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    rollup = _rollup(spark, root, consumption.REPORT_SUMS)
+    requests = _read(spark, root, "report_requests")
+    rollup = _rollup(spark, root, consumption.REPORT_SUMS, requests)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
-    resolved = reports.resolve_requests(_read(spark, root, "report_requests"), latest)
+    resolved = reports.resolve_requests(requests, latest)
     return rollup, resolved
 
 
@@ -342,7 +347,7 @@ def write_export_ingest(spark: SparkSession, root: str, readings_out: str, quara
 
 def _selection(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     views = _read(spark, root, "dashboard_views")
-    rollup = _rollup(spark, root, consumption.DASHBOARD_SUMS)
+    rollup = _rollup(spark, root, consumption.DASHBOARD_SUMS, views)
     return dashboards.select_views(rollup, views), views
 
 

@@ -51,6 +51,3 @@ COMPLETE_MONTH_DAYS = 25.0
 # Dashboard range used when a saved view leaves either end open.
 DASHBOARD_DEFAULT_START = _dt.date(2008, 1, 1)
 DASHBOARD_DEFAULT_END = _dt.date(2008, 12, 31)
-
-# Dimension tables up to this many rows are broadcast to the readings side.
-BROADCAST_MAX_ROWS = 5_000_000

@@ -1,8 +1,8 @@
 """Writers: month-partitioned Parquet datasets and catalog tables.
 
-All writes replace their target atomically per partition. A rerun after a
-stopped job rewrites the same partitions, so partial output never survives and
-each row is stored once.
+A rerun after a stopped job rewrites the same partitions, so partial output never
+survives and each row is stored once. Updates of stored partitions keep a complete
+copy until they are done.
 """
 
 from __future__ import annotations
@@ -97,19 +97,47 @@ def replace_partitions(
 ) -> None:
     """Replace the partitions of the dataset at ``path`` that ``df`` has rows for.
 
-    ``df`` may be derived from the dataset itself, so it is first written to a
-    staging folder inside the dataset (ignored by readers, since its name starts
+    ``df`` may be derived from the dataset itself, so it is first written in full to
+    a staging folder inside the dataset (ignored by readers, since its name starts
     with ``_``), then moved in with dynamic partition overwrite, and the staging
-    copy is removed. A rerun writes the same content again, so the step is
-    idempotent.
+    copy is removed. A job stopped while partitions are moved leaves the complete
+    copy behind; ``finish_replacements`` moves it in again.
     """
     stage = f"{path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(stage)
-    staged = spark.read.schema(df.schema).option("basePath", stage).parquet(stage)
-    write_partitioned(staged, path, partition_by=partition_by, cluster_by=cluster_by, sort_within=sort_within)
+    arranged = df.repartition(*cluster_by) if cluster_by else df
+    if sort_within:
+        arranged = arranged.sortWithinPartitions(*sort_within)
+    arranged.write.partitionBy(*partition_by).parquet(stage)
+    _move_in(spark, stage, path, partition_by)
     remove_own_folder(spark, stage)
 
 
+def _move_in(spark: SparkSession, stage: str, path: str, partition_by: Sequence[str]) -> None:
+    """Replace partitions by those of a complete staged copy."""
+    staged = spark.read.option("basePath", stage).option("spark.sql.sources.partitionColumnTypeInference.enabled", False)
+    write_partitioned(staged.parquet(stage), path, partition_by=partition_by)
+
+
+def finish_replacements(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Complete what a stopped ``replace_partitions`` began; call it before reading the dataset to update it.
+
+    Spark marks a complete staged copy with ``_SUCCESS``. An incomplete one is
+    ignored: nothing had been moved. A finished copy of an earlier run is marked
+    ``_APPLIED``, not deleted, so that later updates are never undone.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_staging")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    for status in files.listStatus(folder):
+        stage = status.getPath()
+        applied = jvm.org.apache.hadoop.fs.Path(stage, "_APPLIED")
+        if files.exists(jvm.org.apache.hadoop.fs.Path(stage, "_SUCCESS")) and not files.exists(applied):
+            _move_in(spark, stage.toString(), path, partition_by)
+            files.create(applied).close()
+
+
 def upsert_partitioned(
     spark: SparkSession,
     path: str,
@@ -131,6 +159,7 @@ def upsert_partitioned(
     cols = updates.columns
     incoming = updates.withColumn("_side", F.lit(1))
     if path_exists(spark, path):
+        finish_replacements(spark, path, partition_by)
         stored = spark.read.schema(updates.schema).parquet(path)
         touched = updates.select(*partition_by).distinct()
         incoming = stored.join(touched, list(partition_by), "left_semi").withColumn("_side", F.lit(0)).unionByName(incoming)
@@ -144,19 +173,19 @@ def upsert_partitioned(
     replace_partitions(spark, merged, path, partition_by, cluster_by=cluster_by, sort_within=sort_within)
 
 
-def reuse_point(df: DataFrame) -> DataFrame:
-    """Store ``df`` once in the session's checkpoint folder, for plans that read it several times.
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def reuse_point(df: DataFrame, purpose: str = "reuse") -> DataFrame:
+    """Store ``df`` once in a new shared folder, for plans that read it several times.
 
-    Branches of a lazy plan each recompute their inputs. Written once as a
-    Parquet table in the shared folder named by ``spark.checkpoint.dir``, the
-    result is computed once, survives the loss of executors and cuts the
-    lineage; each run writes a new folder. Without a configured folder the
-    DataFrame is returned unchanged and the plan stays lazy.
+    Branches of a lazy plan each recompute their inputs. Written once as a Parquet
+    table, the result is computed once, survives the loss of executors and cuts the
+    lineage.
     """
-    spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/reuse-{uuid.uuid4().hex}"
+    path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlens import schema
-from wattlens.settings import BROADCAST_MAX_ROWS
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,16 +32,6 @@ def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(query)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast if it holds at most ``max_rows`` rows.
-
-    The count is a cheap job over a small table and is the size check that makes
-    the broadcast safe; a larger table is joined by an ordinary shuffle join,
-    which adaptive execution may still turn into a broadcast at run time.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
