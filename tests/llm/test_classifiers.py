@@ -57,7 +57,7 @@ def test_held_out_documents_get_their_quality(spark, corpus):
 def test_quality_without_both_classes(spark):
     docs = documents(spark, ODD_TEXTS)
     for label, score in ((None, 0.5), (1, 1.0), (0, 0.0)):
-        model = fit_quality(docs.withColumn("quality", F.lit(label).cast("int")))
+        model = fit_quality(docs, docs.select("doc_id", F.lit(label).cast("int").alias("quality")))
         rows = score_quality(docs.withColumn("score", F.lit("old")), model).collect()
         assert len(rows) == len(ODD_TEXTS)
         assert all(abs(r.score - score) < 1e-6 for r in rows)

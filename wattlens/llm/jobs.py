@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlens.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, token_files, url_rules, vector_links, warc
-from wattlens.llm.storage import shared_folder
+from wattlens.sources.sinks import shared_folder
 
 #: Rules for crawled pages: host (with its subdomains), start of the path, verdict.
 URL_RULES = [
@@ -108,16 +108,15 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     return near_duplicates.group_near_duplicates(_table(spark, tables, "documents"), shingle=4)
 
 
-def labelled_documents(spark: SparkSession, tables: str, docs: DataFrame) -> DataFrame:
-    """Documents not held out, with their quality labels."""
-    labels = _table(spark, tables, "labels").select("doc_id", "quality")
-    return docs.where(~held_out()).select("doc_id", "text").join(labels, "doc_id")
+def quality_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Labels of the documents not held out."""
+    return _table(spark, tables, "labels").where(~held_out()).select("doc_id", "quality")
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Score the quality of every document by a model of the labelled ones not held out."""
     docs = _table(spark, tables, "documents")
-    model = quality.fit_quality(labelled_documents(spark, tables, docs))
+    model = quality.fit_quality(docs, quality_labels(spark, tables))
     scored = quality.score_quality(docs, model, carry=["doc_id"])
     return scored.withColumns({"held_out": held_out(), "predicted": (F.col("score") >= GOOD_QUALITY).cast("int")})
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattlens.llm.storage import store
 from wattlens.llm.text_columns import add_text_columns
 from wattlens.llm.words import SPACED, mix, slices, split_words, text_bytes
 
@@ -113,15 +114,17 @@ def _logistic(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
     return float(max(at[0], 1e-6)), float(at[1])
 
 
-def fit_quality(labelled: DataFrame, max_rows: int = 10_000) -> QualityModel:
-    """Learn from rows with a ``text`` and a ``quality`` of 0 or 1; other labels are ignored.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000) -> QualityModel:
+    """Learn from the texts of ``docs`` whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
-    About ``max_rows`` rows, drawn at random, are used: more do not improve a linear
-    model of this size. Without rows of both classes every text scores the same: the
-    one label seen, or 0.5.
+    About ``max_rows`` labels, drawn at random, are used: more do not improve a linear
+    model of this size. Other labels are ignored. Without texts of both classes every
+    text scores the same: the one label seen, or 0.5.
     """
-    rows = labelled.where("quality in (0, 1)").select("text", F.col("quality").cast("int").alias("quality"))
-    count = rows.count()
+    usable = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    # Drawn and stored before the texts are joined, so that Spark need not shuffle the texts.
+    drawn = store(usable.where(F.rand(7) < min(1.0, max_rows / max(usable.count(), 1))), "quality-labels")
+    rows = docs.select("doc_id", "text").join(drawn, "doc_id").select("text", "quality")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +133,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = 10_000) -> QualityModel:
                 lists = pa.ListArray.from_arrays(starts.astype(np.int32), features)
                 yield pa.RecordBatch.from_arrays([lists, part.column("quality")], ["features", "quality"])
 
-    drawn = rows.where(F.rand(7) < min(1.0, max_rows / max(count, 1)))
-    sample = drawn.mapInArrow(extract, "features array<int>, quality int").toArrow()
+    sample = rows.mapInArrow(extract, "features array<int>, quality int").toArrow()
     good = sample["quality"].to_numpy() == 1
     if not good.any() or good.all():
         return QualityModel(np.zeros(BUCKETS), 1.0, 0.0 if not len(good) else 30.0 if good.all() else -30.0)

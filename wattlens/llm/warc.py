@@ -46,12 +46,9 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str, revisit_bytes: i
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), payload_digest(html.cast("binary")).alias("digest"))
     size = F.octet_length("html")
-    repeated = (
-        rows.where(size >= revisit_bytes)
-        .groupBy("digest")
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
+    copies = rows.where(size >= revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
+    # Stored, so that Spark knows its size and need not shuffle the payloads to join it while it is small.
+    repeated = store(copies.where("copies > 1").select("digest", "first_id"), "repeated-payloads")
     revisit = F.coalesce(F.col("page_id") > F.col("first_id"), F.lit(False))
     link = F.regexp_replace(F.regexp_replace(F.coalesce("url", F.lit("")), "\r", "%0D"), "\n", "%0A")
     head = F.concat(
