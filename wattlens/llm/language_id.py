@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattlens.llm.storage import store
 from wattlens.llm.text_columns import add_text_columns
 from wattlens.llm.words import slices, text_bytes
 
@@ -225,9 +226,10 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
     used; a character model needs no more. Returns None if there is nothing to learn.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = labelled.where("text is not null and lang is not null").groupBy("lang").count()
+    # Stored, so that Spark knows its size and need not shuffle the texts to draw them.
+    sizes = store(rows.groupBy("lang").count(), "language-sizes")
     share = F.lit(float(texts_per_language)) / F.col("count")
-    sample = rows.join(sizes, "lang").where(F.rand(5) < share).select("lang", "text")
+    sample = store(rows.join(sizes, "lang").where(F.rand(5) < share).select("lang", "text"), "language-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
