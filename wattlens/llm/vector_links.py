@@ -69,11 +69,16 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
 
 def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision, and which rows have one."""
-    rows = [np.array(v, np.float64) if v is not None and None not in v else np.zeros(0) for v in column.to_pylist()]
-    width = max(map(len, rows), default=0)
-    out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+    values, sizes = column.flatten(), np.diff(column.offsets.to_numpy())
+    if len(column) and not column.null_count and not values.null_count and (sizes == sizes[0]).all():
+        width = int(sizes[0])
+        out = values.to_numpy().astype(np.float64).reshape(len(column), width)
+    else:
+        rows = [np.array(v, np.float64) if v is not None and None not in v else np.zeros(0) for v in column.to_pylist()]
+        width = max(map(len, rows), default=0)
+        out = np.zeros((len(rows), width))
+        for i, row in enumerate(rows):
+            out[i, : len(row)] = row
     with np.errstate(all="ignore"):
         out /= np.abs(out).max(axis=1, keepdims=True, initial=0)
         out /= np.sqrt((out * out).sum(axis=1, keepdims=True))
@@ -122,6 +127,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         .drop("blocks", "other")
     )
 
+    nothing = pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
+
     def compare(table: pa.Table) -> pa.Table:
         ids, copies, block = (table.column(n).to_numpy() for n in ("id", "copies", "block"))
         low, high, bucket = (table.column(n)[0].as_py() for n in ("low", "high", "bucket"))
@@ -129,8 +136,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
         if low != high:  # pairs within a block are compared where the block meets itself
             a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-        if len(a):
-            a, b = _first_meetings(unit, a, b, bucket)
+        if not len(a):
+            return nothing
+        a, b = _first_meetings(unit, a, b, bucket)
         links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
         some = np.flatnonzero(links)
         chain = np.array(spanning_links(len(ids), a, b), np.int64).reshape(-1, 2)
