@@ -74,3 +74,10 @@ def test_unusable_vectors_link_with_nothing(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert found == {i: (0, i) for i in range(13)} | {9: (2, 9), 10: (2, 9), 11: (2, 9)}
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_vectors_link_only_with_vectors_of_their_length(spark):
+    short, long = [1.0] + [0.0] * 7, [1.0] + [0.0] * 63
+    rows = [(0, short, 1), (1, long, 1), (2, [9.0, 0.1, *short[2:]], 1), (3, [9.0, 0.1, *long[2:]], 1), (4, long, 2)]
+    found = link_vectors(spark.createDataFrame(rows, SCHEMA).coalesce(1)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (1, 1), 4: (0, 4)}

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,6 +68,46 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
+def _keys_by_length(unit: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``bucket_keys`` of rows padded to a common width, each by its own length, whatever rows share its batch."""
+    keys = np.zeros((len(unit), TABLES * PROBES), np.uint64)
+    for length in np.unique(lengths):
+        of_length = lengths == length
+        keys[of_length] = bucket_keys(unit[of_length, :length])
+    return keys
+
+
+def _lengths(column: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.Table]:
+    """Cut rows sorted by ``group`` into tables of whole groups, each table of about ``BLOCK`` rows or one larger group."""
+    rest = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        starts = _group_starts(table, group)
+        cuts = starts[np.unique(starts // BLOCK, return_index=True)[1]]
+        for start, end in zip(cuts, cuts[1:]):
+            yield table.slice(start, end - start)
+        rest = table.slice(cuts[-1])  # its last group may go on in the next batch
+    if rest is not None:
+        yield rest
+
+
+def _group_starts(table: pa.Table, group: list[str]) -> np.ndarray:
+    """Positions where a new group begins, the first row included."""
+    new = np.zeros(len(table), bool)
+    new[0] = True
+    for name in group:
+        codes = table.column(name).combine_chunks().dictionary_encode().indices.to_numpy()
+        new[1:] |= codes[1:] != codes[:-1]
+    return np.flatnonzero(new)
+
+
 def _unit(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors in double precision, and which rows have one."""
     values, sizes = column.flatten(), np.diff(column.offsets.to_numpy())
@@ -92,7 +133,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     Returns one row per row: ``vec_id``, ``n_links`` (other rows linked to it),
     ``component_id`` (smallest ``vec_id`` that links reach) and ``kept`` (whether it is
     the row's own). Rows with a null label, and vectors that are null, empty, zero or
-    hold a null or non-finite component, link with nothing. Equal vectors of a label
+    hold a null or non-finite component, link with nothing; nor do vectors of different
+    lengths. Equal vectors of a label
     are one class, compared once and counted in full. Other columns are ignored.
     """
     rows = vectors.select("vec_id", "label", "embedding")
@@ -102,7 +144,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         for batch in batches:
             unit, usable = _unit(batch.column("embedding"))
             kept = batch.filter(pa.array(usable))
-            keys = bucket_keys(unit[usable]) if len(kept) else np.zeros((0, TABLES * PROBES), np.uint64)
+            keys = _keys_by_length(unit[usable], _lengths(kept.column("embedding")))
             lists = pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*kept.columns, lists], [*kept.schema.names, "keys"])
 
@@ -127,32 +169,15 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         .drop("blocks", "other")
     )
 
-    nothing = pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, copies, block = (table.column(n).to_numpy() for n in ("id", "copies", "block"))
-        low, high, bucket = (table.column(n)[0].as_py() for n in ("low", "high", "bucket"))
-        unit, _ = _unit(table.column("embedding").combine_chunks())
-        a, b = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
-        if low != high:  # pairs within a block are compared where the block meets itself
-            a, b = a[block[a] != block[b]], b[block[a] != block[b]]
-        if not len(a):
-            return nothing
-        a, b = _first_meetings(unit, a, b, bucket)
-        links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
-        some = np.flatnonzero(links)
-        chain = np.array(spanning_links(len(ids), a, b), np.int64).reshape(-1, 2)
-        return pa.table(
-            {
-                "a": np.concatenate([ids[some], ids[chain[:, 0]]]),
-                "b": np.concatenate([ids[some], ids[chain[:, 1]]]),
-                "links": np.concatenate([links[some].astype(np.int64), np.zeros(len(chain), np.int64)]),
-            }
-        )
+    group = ["label", "bucket", "low", "high"]
 
-    found = store(
-        blocks.groupBy("label", "bucket", "low", "high").applyInArrow(compare, "a long, b long, links long"), "vector-links"
-    )
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches, group):
+            yield from _compare_groups(table, _group_starts(table, group), cosine)
+
+    # Most buckets hold two or three vectors, so a task compares its sorted groups in one go.
+    sorted_groups = blocks.repartition(*group).sortWithinPartitions(*group)
+    found = store(sorted_groups.mapInArrow(compare, "a long, b long, links long"), "vector-links")
     counts = found.where("a = b").groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("a != b").select("a", "b")).withColumnRenamed("node", "id")
     known = classes.select("label", "embedding", "id", "copies").join(counts, "id", "left").join(groups, "id", "left")
@@ -164,14 +189,54 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     )
 
 
-def _first_meetings(unit: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs for which ``bucket`` is the smallest key they share, so that each pair counts in one bucket."""
-    nodes = np.unique(np.concatenate([a, b]))
-    keys = bucket_keys(unit[nodes]).view(np.int64)
+def _compare_groups(table: pa.Table, starts: np.ndarray, cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links within each group of ``table``.
+
+    Rows with ``a = b`` count the links found for a vector; the others join the
+    vectors of a component by as few links as that takes.
+    """
+    ids, copies, block, low, high, bucket = (
+        table.column(name).to_numpy() for name in ("id", "copies", "block", "low", "high", "bucket")
+    )
+    embedding = table.column("embedding").combine_chunks()
+    unit, _ = _unit(embedding)
+    lengths = _lengths(embedding)
+    near = []
+    for start, end in zip(starts, [*starts[1:], len(table)]):
+        rows = unit[start:end]
+        a, b = np.nonzero(np.triu(rows @ rows.T >= cosine, 1))
+        a, b = a + start, b + start
+        fits = lengths[a] == lengths[b]
+        if low[start] != high[start]:  # pairs within a block are compared where the block meets itself
+            fits &= block[a] != block[b]
+        if fits.any():
+            near.append((a[fits], b[fits]))
+    if not near:
+        return
+    linked = np.unique(np.concatenate([side for pair in near for side in pair]))
+    keys = _keys_by_length(unit[linked], lengths[linked]).view(np.int64)
+    for a, b in near:
+        nodes = np.unique(np.concatenate([a, b]))
+        a, b = np.searchsorted(nodes, a), np.searchsorted(nodes, b)
+        first = _first_meetings(keys[np.searchsorted(linked, nodes)], a, b, bucket[nodes[0]])
+        a, b = a[first], b[first]
+        links = np.bincount(a, copies[nodes[b]], len(nodes)) + np.bincount(b, copies[nodes[a]], len(nodes))
+        some = np.flatnonzero(links)
+        chain = np.array(spanning_links(len(nodes), a, b), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "a": np.concatenate([ids[nodes[some]], ids[nodes[chain[:, 0]]]]),
+                "b": np.concatenate([ids[nodes[some]], ids[nodes[chain[:, 1]]]]),
+                "links": np.concatenate([links[some].astype(np.int64), np.zeros(len(chain), np.int64)]),
+            }
+        )
+
+
+def _first_meetings(keys: np.ndarray, a: np.ndarray, b: np.ndarray, bucket: int) -> np.ndarray:
+    """For which pairs of rows of ``keys`` the smallest shared key is ``bucket``, so that each pair counts in one bucket."""
     known, column = np.unique(keys, return_inverse=True)
     column = column.reshape(keys.shape)
-    held = np.zeros((len(nodes), len(known)), np.float32)
-    held[np.arange(len(nodes))[:, None], column] = 1
+    held = np.zeros((len(keys), len(known)), np.float32)
+    held[np.arange(len(keys))[:, None], column] = 1
     held = held[:, (held.sum(axis=0) > 1) & (known < bucket)]
-    first = (held @ held.T)[np.searchsorted(nodes, a), np.searchsorted(nodes, b)] == 0
-    return a[first], b[first]
+    return (held @ held.T)[a, b] == 0
