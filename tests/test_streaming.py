@@ -12,7 +12,8 @@ from wattlens.operators.consumption import daily_energy
 from wattlens.operators.quality import month_completeness
 from wattlens.operators.readings import current_readings
 from wattlens.plans.clean import clean_meter_readings
-from wattlens.schema import METER_READINGS
+from wattlens.schema import EXPORT_FILES, EXPORT_LINES, METER_READINGS
+from wattlens.sources.exports import ingest_export_lines
 from wattlens.streaming import feeds
 
 EARLY = dt.datetime(2011, 1, 1)
@@ -77,3 +78,31 @@ def test_rollups_follow_late_rows_and_survive_a_replayed_batch(spark, tmp_path):
     stored = spark.read.parquet(f"{tables}/clean").drop("month")
     assert_same_rows(stored.select(*clean.drop("month").columns).toPandas(), clean.drop("month").toPandas(), ["meter_id", "reading_ts"])
     assert stored.where(F.col("meter_id") == 1).count() == 97
+
+
+def test_export_lines_wait_until_their_file_is_registered(spark, tmp_path):
+    landing, tables, ckpt = (str(tmp_path / n) for n in ("landing", "tables", "checkpoint"))
+    # Export lines made up for the test: a header, a reading and a damaged line per file.
+    texts = ["Date;Time", "1/2/2008;00:00:00;1.5;0.1;240;6;0;1;17", "1/2/2008;25:00:00;1;1;1;1;1;1;1"]
+    files = [(n, 40 + n, f"{n}.txt", EARLY) for n in (1, 2, 3)]
+    registered = files[:1]
+
+    def registry():
+        return spark.createDataFrame(registered, EXPORT_FILES)
+
+    def arrive(*numbers):
+        rows = [(n, i, text) for n in numbers for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, EXPORT_LINES).coalesce(1).write.parquet(f"{landing}/{numbers[0]}")
+        stream = spark.readStream.schema(EXPORT_LINES).parquet(f"{landing}/*")
+        feeds.start_export_ingest(spark, stream, registry, tables, ckpt).awaitTermination()
+
+    arrive(1, 2)
+    assert [r.file_id for r in feeds.read_export_table(spark, tables).collect()] == [1]
+    registered = files
+    arrive(3)
+    feeds.ingest_export_batch(spark, spark.read.schema(EXPORT_LINES).parquet(f"{landing}/3"), 1, registry(), tables)  # a retry
+    lines = spark.createDataFrame([(n, i, text) for n in (1, 2, 3) for i, text in enumerate(texts)], EXPORT_LINES)
+    for name, expected in zip(("readings", "quarantine"), ingest_export_lines(lines, registry()), strict=True):
+        got = feeds.read_export_table(spark, tables, name)
+        assert got.count() == 3
+        assert_same_rows(got.toPandas(), expected.toPandas(), ["file_id", "line_no"])

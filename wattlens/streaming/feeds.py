@@ -11,15 +11,17 @@ its checkpoint without losing or repeating input:
   and month completeness brought up to date for the readings each batch
   touches (late rows and corrections revise earlier days and months).
 - ``start_export_ingest``: raw export lines parsed into typed readings and a
-  quarantine of rejected lines, both through Spark's exactly-once file sink.
+  quarantine of rejected lines; lines of unregistered files wait for their file.
 
 Batches run through ``foreachBatch``; each step is an upsert in which the
-newest delivery wins, so replaying a batch after a failure changes nothing.
+newest delivery wins, or replaces the batch's own partition, so replaying a
+batch after a failure changes nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -179,17 +181,21 @@ def _stored(spark: SparkSession, path: str, meters_hit: DataFrame, cols: list[st
 def start_clean_rollups(
     spark: SparkSession,
     deliveries: DataFrame,
-    meters: DataFrame,
+    meters: Callable[[], DataFrame],
     tables: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "5 minutes",
 ) -> StreamingQuery:
-    """Maintain current, clean, daily-energy and month-completeness tables under ``tables``."""
+    """Maintain current, clean, daily-energy and month-completeness tables under ``tables``.
+
+    ``meters`` reads the meter registry; it is called for every batch, so meters may be
+    registered while the stream runs, as long as that is before their first reading.
+    """
     paths = {name: f"{tables.rstrip('/')}/{name}" for name in ("current", "clean", "daily", "months")}
     writer = deliveries.writeStream.foreachBatch(
         lambda batch, _epoch: refresh_clean_rollups(
-            spark, batch, meters, paths["current"], paths["clean"], paths["daily"], paths["months"]
+            spark, batch, meters(), paths["current"], paths["clean"], paths["daily"], paths["months"]
         )
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -203,33 +209,44 @@ def read_months_table(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/months").select("meter_id", "month", "readings", "days_of_data")
 
 
+def ingest_export_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame, tables: str) -> None:
+    """Parse one batch of export lines into the ``readings`` and ``quarantine`` tables under ``tables``.
+
+    Lines of files that ``files`` does not list yet wait in a third table and are
+    taken up by the first batch after their file is registered. Each batch writes
+    only its own partition, so a retried batch replaces what its first try left.
+    """
+    root = tables.rstrip("/")
+    waiting = f"{root}/waiting/batch={batch_id - 1}"
+    lines = batch
+    if path_exists(spark, waiting):
+        lines = batch.unionByName(spark.read.schema(batch.schema).parquet(waiting))
+    readings, rejected = ingest_export_lines(lines.join(files, "file_id", "left_semi"), files)
+    unregistered = lines.join(files, "file_id", "left_anti")
+    for name, rows in (("readings", readings), ("quarantine", rejected), ("waiting", unregistered)):
+        rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+
+
 def start_export_ingest(
     spark: SparkSession,
     lines: DataFrame,
-    files: DataFrame,
-    readings_path: str,
-    quarantine_path: str,
+    files: Callable[[], DataFrame],
+    tables: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Parse a stream of export lines into a readings table and a quarantine table.
+) -> StreamingQuery:
+    """Parse a stream of export lines into a readings table and a quarantine table under ``tables``.
 
-    Both outputs go through the Parquet file sink, whose commit log makes each
-    batch visible exactly once, also when a batch is retried after a failure.
+    ``files`` reads the file registry; it is called for every batch, so files may be
+    registered while the stream runs, also after their lines arrived.
     """
-    readings, rejected = ingest_export_lines(lines, files)
-    ckpt = checkpoint.rstrip("/")
-    q1 = _trigger(
-        readings.writeStream.format("parquet").option("path", readings_path).option("checkpointLocation", f"{ckpt}/readings"),
-        available_now,
-        interval,
-    ).start()
-    q2 = _trigger(
-        rejected.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{ckpt}/quarantine"),
-        available_now,
-        interval,
-    ).start()
-    return q1, q2
+    writer = lines.writeStream.foreachBatch(
+        lambda batch, batch_id: ingest_export_batch(spark, batch, batch_id, files(), tables)
+    ).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_export_table(spark: SparkSession, tables: str, name: str = "readings") -> DataFrame:
+    """The ``readings`` or ``quarantine`` table of the export stream."""
+    return spark.read.parquet(f"{tables.rstrip('/')}/{name}").drop("batch")
