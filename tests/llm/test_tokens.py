@@ -23,7 +23,6 @@ TEXTS = [*ODD_TEXTS, *(" ".join(make_words(n, n)) for n in range(1, 1500, 90)),
 @pytest.fixture(scope="module")
 def plain():
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -35,6 +34,13 @@ def test_encoder_equals_encoding_whole_texts(plain):
     assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == [plain(t) for t in texts]
 
 
+def test_added_tokens_keep_their_ids(plain):
+    texts = ["a <|endoftext|> b", None, "", "<|endoftext|>", "one two, three", "one two,<|endoftext|><|endoftext|>\nthree four", "<|endoftext |>"]
+    ids, starts = encoder(FILE).encode(pa.array(texts))
+    assert ids[: starts[1]].tolist() == [64, 220, 50256, 275]
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == [plain(t) for t in texts]
+
+
 def test_packing_keeps_every_token_once(spark, plain):
     pieces = pack(documents(spark, TEXTS), FILE, sequence_length=64, window_sequences=4).toPandas()
     for doc_id, own in pieces.sort_values("start").groupby("doc_id"):

@@ -3,7 +3,8 @@
 That library encodes word by word, and words repeat. Each text is cut at places
 where a token always ends, each distinct piece is encoded once per Python worker,
 and the ids of a text are put together from its pieces. They equal those of
-encoding the text in one call.
+encoding the text in one call. A text that holds the string of an added token, such
+as ``<|endoftext|>``, is a single piece, since cuts would break that token.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wattlens.llm.words import mix, place_weights, random_words, text_bytes
 
-#: Pieces remembered by a worker, at about 30 bytes each; a full memory starts afresh.
-REMEMBERED = 4_000_000
+#: Pieces remembered by a worker, at about 30 bytes each, and their ids; a full memory starts afresh.
+REMEMBERED, REMEMBERED_IDS = 4_000_000, 32_000_000
 
 _VALUE = random_words(256, 5)
 _SPACE, _LINE = 0x20, 0x0A
@@ -76,7 +78,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
 
     def _forget(self) -> None:
@@ -106,16 +108,27 @@ class TextEncoder:
         inside[inside] = self.hashes[at[inside]] == hashes[inside]
         return inside
 
+    def _starts(self, texts: pa.Array, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Positions where pieces start: texts with an added token's string are not cut."""
+        starts = _piece_starts(data, bounds)
+        whole = np.zeros(len(texts), dtype=bool)
+        for content in self.added:
+            whole |= pc.match_substring(texts, content).fill_null(False).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return starts
+        text = np.searchsorted(bounds, starts, side="right") - 1
+        return starts[~whole[text] | (starts == bounds[text])]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start (nulls have none)."""
         data, bounds = text_bytes(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(bounds), np.int64)
-        starts = _piece_starts(data, bounds)
+        starts = self._starts(texts, data, bounds)
         sizes = np.diff(np.append(starts, len(data)))
         hashes = mix(np.add.reduceat(_VALUE[data] * place_weights(sizes), starts) + sizes.astype(np.uint64))
         found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) + len(found) > REMEMBERED:
+        if len(self.hashes) + len(found) > REMEMBERED or len(self.ids) > REMEMBERED_IDS:
             self._forget()
         new = ~self._known(found)
         if new.any():
