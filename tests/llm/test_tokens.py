@@ -67,6 +67,22 @@ def test_windows_hold_the_target_proportions():
     assert (np.abs(gap) <= 1).all()
 
 
+def test_every_source_has_its_share_of_each_window(spark):
+    rows = [(i, " ".join(make_words(12, i)), None, f"s{i // 2}", None) for i in range(2200)]
+    rows.append((2200, " ".join(make_words(3000, 1)), None, "wanted", None))
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    pieces = pack(docs, FILE, sequence_length=64, window_sequences=4, targets={"wanted": 0.5}).toPandas()
+    pieces["source"] = pieces.doc_id // 2
+    pieces["at"] = pieces.sequence_id * 64 + pieces.offset
+    wanted = pieces[pieces.source == 1100]
+    end = (wanted["at"] + wanted.length).max()
+    others = pieces[pieces.source < 1100]
+    share = others[others["at"] < end].length.sum() / others.length.sum()
+    assert 0.3 < wanted.length.sum() / end < 0.5  # its target over that of all sources
+    given = others[others["at"] < end].groupby("source").length.sum().reindex(range(1100), fill_value=0)
+    assert (given - share * others.groupby("source").length.sum()).abs().max() <= 2
+
+
 def test_packing_an_empty_table(spark):
     assert pack(spark.createDataFrame([], DOCUMENTS), FILE).count() == 0
 

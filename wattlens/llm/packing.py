@@ -27,8 +27,8 @@ from wattlens.llm.storage import store
 from wattlens.llm.tokens import encoder
 from wattlens.llm.words import slices
 
-#: Sources with a queue of their own, the largest first; all further sources share one queue.
-QUEUES = 1000
+#: Queue sizes held at once while tokens are placed, over all windows looked at.
+CELLS = 2_000_000
 
 
 class Schedule:
@@ -38,25 +38,49 @@ class Schedule:
         self.totals = np.array(totals, dtype=np.float64)
         self.targets = np.array(targets, dtype=np.float64)
         self.window = window
-        dry = np.unique(np.append(0.0, self.totals / self.targets))
-        self.times = dry
-        self.served = np.minimum(self.totals, dry[:, None] * self.targets).sum(axis=1)
+        dry = self.totals / self.targets
+        order = np.argsort(dry)
+        left = np.append(np.cumsum(self.targets[order][::-1])[-2::-1], 0.0)  # targets of the queues that run dry later
+        self.times = np.append(0.0, dry[order])
+        served = np.cumsum(self.totals[order]) + dry[order] * left
+        self.served = np.maximum.accumulate(np.append(0.0, served))
+        self.served = np.minimum(self.served, self.totals.sum())
+
+    def _given(self, windows: np.ndarray, totals: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        credit = np.interp(windows * float(self.window), self.served, self.times) * targets
+        out = np.floor(np.minimum(totals, credit) + 1e-6)
+        return np.where(windows * float(self.window) >= self.served[-1], totals, out).astype(np.int64)
 
     def spent(self, windows: np.ndarray) -> np.ndarray:
         """Tokens each queue has given by the start of each window: one row per window."""
-        time = np.interp(windows * float(self.window), self.served, self.times)
-        out = np.floor(np.minimum(self.totals, time[:, None] * self.targets) + 1e-6)
-        out[windows * float(self.window) >= self.served[-1]] = self.totals
-        return out.astype(np.int64)
+        return self._given(windows[:, None], self.totals, self.targets)
+
+    def spent_by(self, queue: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Tokens that each row's queue has given by the start of the row's window."""
+        return self._given(windows, self.totals[queue], self.targets[queue])
+
+    def _ahead(self, queue: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """Stream position at which each row's queue is served in the row's window."""
+        order = np.argsort(windows, kind="stable")
+        distinct, first = np.unique(windows[order], return_index=True)
+        first, out = np.append(first, len(order)), np.zeros(len(order), np.int64)
+        step = max(1, CELLS // len(self.totals))
+        for at in range(0, len(distinct), step):
+            some = distinct[at : at + step]
+            before = self.spent(some)
+            given = self.spent(some + 1) - before
+            served = before.sum(axis=1)[:, None] + np.cumsum(given, axis=1) - given
+            rows = order[first[at] : first[at + len(some)]]
+            out[rows] = served[np.searchsorted(some, windows[rows]), queue[rows]]
+        return out
 
     def window_of(self, queue: np.ndarray, position: np.ndarray) -> np.ndarray:
         """The window that serves the token at ``position`` of ``queue``."""
         found = np.interp(position / self.targets[queue], self.times, self.served) // self.window
         found = found.astype(np.int64)
-        rows = np.arange(len(found))
-        while (late := self.spent(found)[rows, queue] > position).any():
+        while (late := self.spent_by(queue, found) > position).any():
             found -= late
-        while (early := self.spent(found + 1)[rows, queue] <= position).any():
+        while (early := self.spent_by(queue, found + 1) <= position).any():
             found += early
         return found
 
@@ -65,14 +89,12 @@ class Schedule:
         first, last = self.window_of(queue, start), self.window_of(queue, start + length - 1)
         run, step = _spread(last - first + 1)
         window, queue = first[run] + step, queue[run]
-        before, after = self.spent(window), self.spent(window + 1)
-        rows = np.arange(len(run))
-        low = np.maximum(start[run], before[rows, queue])
-        high = np.minimum((start + length)[run], after[rows, queue])
-        ahead = np.cumsum(after - before, axis=1)[rows, queue] - (after - before)[rows, queue]
-        position = before.sum(axis=1) + ahead + low - before[rows, queue]
+        before = self.spent_by(queue, window)
+        low = np.maximum(start[run], before)
+        high = np.minimum((start + length)[run], self.spent_by(queue, window + 1))
         some = high > low
-        return run[some], (low - start[run])[some], (high - low)[some], position[some]
+        run, low, high = run[some], low[some], high[some]
+        return run, low - start[run], high - low, self._ahead(queue[some], window[some]) + low - before[some]
 
 
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -85,13 +107,13 @@ def _queue_tokens(docs: DataFrame, queues: dict, tokenizer_file: str, end_id: in
     """One row per document with its ids and its place in its queue within the task."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, given = TaskContext.get().partitionId(), np.zeros(len(queues) + 1, np.int64)
+        block, given = TaskContext.get().partitionId(), np.zeros(len(queues), np.int64)
         known = encoder(tokenizer_file)
         narrow = "<u2" if known.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         for batch in batches:
             for part in slices(batch, "text", 4 << 20):
                 ids, offsets = known.encode(part.column("text"))
-                queue = np.array([queues.get(s, len(queues)) for s in part.column("source").to_pylist()], np.int32)
+                queue = np.array([queues[s] for s in part.column("source").to_pylist()], np.int32)
                 lengths, before = np.diff(offsets) + 1, np.zeros(len(queue), np.int64)
                 for q in np.unique(queue):
                     own = queue == q
@@ -145,8 +167,8 @@ def pack(
     its end id alone; null sources form a source; repeated rows are packed each;
     other columns are ignored; an empty table gives no rows.
     """
-    largest = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(QUEUES).collect()
-    queues = {row.source: i for i, row in enumerate(largest)}
+    sources = docs.select("source").distinct().orderBy("source").collect()
+    queues = {row.source: i for i, row in enumerate(sources)}
     tokens = store(_queue_tokens(docs, queues, tokenizer_file, end_id), "packing-tokens")
     sizes = {row.queue: row.total for row in tokens.groupBy("queue").agg(F.sum("doc_tokens").alias("total")).collect()}
     present = sorted(sizes)
@@ -154,7 +176,7 @@ def pack(
     wanted = {queues[s]: w for s, w in (targets or {}).items() if s in queues}
     shares = [wanted.get(q, sizes[q] / total) for q in present]
     schedule = Schedule([sizes[q] for q in present], shares, sequence_length * window_sequences) if present else None
-    number = np.searchsorted(present, np.arange(len(queues) + 1))
+    number = np.searchsorted(present, np.arange(len(queues)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
