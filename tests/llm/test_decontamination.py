@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, make_words
 from wattlens.llm.decontamination import contaminated, find_contamination
 
@@ -52,6 +54,19 @@ def test_hits_equal_a_search_for_every_window(spark):
         assert row.text == text
 
 
+def test_many_windows_are_scanned_in_parts(spark):
+    passages = [" ".join(make_words(n, 70 + n)) for n in (2, 13, 20, 40)]
+    items = spark.createDataFrame([*enumerate(passages), (9, passages[3])], "item_id long, text string")
+    texts = [*ODD_TEXTS, *passages, "é " + passages[3] + " " + passages[2] + ". " + " ".join(make_words(90, 5)) + passages[1]]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs.where("doc_id > 10")).withColumn("spans", F.lit("old"))
+    for carry in (None, ["doc_id"]):
+        whole = find_contamination(docs, items, carry=carry)
+        parts = find_contamination(docs, items, max_windows=5, carry=carry)
+        assert parts.columns == whole.columns
+        assert sorted(map(repr, parts.collect())) == sorted(map(repr, whole.collect()))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["one two", None])
     nothing = spark.createDataFrame([], "item_id long, text string")
