@@ -11,7 +11,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.llm import decontamination, language_id, near_duplicates, packing, quality, sharding, token_files, url_rules, vector_links, warc
+from wattlens.llm import (
+    decontamination,
+    language_id,
+    near_duplicates,
+    packing,
+    perplexity_rules,
+    quality,
+    sharding,
+    token_files,
+    url_rules,
+    vector_codes,
+    vector_links,
+    warc,
+)
+from wattlens.llm.storage import store
 from wattlens.sources.sinks import shared_folder
 
 #: Rules for crawled pages: host (with its subdomains), start of the path, verdict.
@@ -134,3 +148,24 @@ def document_contamination(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(items.cast("binary"), 256).alias("items_sha256"),
         decontamination.contaminated().alias("contaminated"),
     )
+
+
+def coded_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Compress every embedding to four bytes, and tell how much each and its label as a whole lose by it."""
+    encoded, codebooks = vector_codes.encode_vectors(_table(spark, tables, "embeddings"))
+    rows = store(encoded, "vector-codes")
+    # Stored, so that Spark knows how small they are.
+    lost = store(rows.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0")))
+    return rows.join(lost, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def ruled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by its words, repeats and perplexity."""
+    return perplexity_rules.judge_documents(_table(spark, tables, "documents"))

@@ -42,7 +42,8 @@ ALPHANUMERIC = byte_class(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUE = random_words(256, 1)[_LOWER]
+_EXACT_VALUE = random_words(256, 1)
+_BYTE_VALUE = _EXACT_VALUE[_LOWER]
 _PLACE = random_words(4096, 2) | np.uint64(1)
 
 
@@ -82,21 +83,27 @@ def place_weights(lengths: np.ndarray) -> np.ndarray:
     return weight
 
 
-def split_words(texts: pa.Array, kind: np.ndarray) -> Words:
-    """Hash every word of every text, in order."""
-    data, bounds = text_bytes(texts)
+def word_starts(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and where each word starts."""
     inside = kind[data]
     firsts = bounds[:-1][bounds[:-1] < len(data)]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = inside[:-1]
     before[firsts] = False
-    starts = np.flatnonzero(inside & ~before)
+    return inside, np.flatnonzero(inside & ~before)
+
+
+def split_words(texts: pa.Array, kind: np.ndarray, fold: bool = True) -> Words:
+    """Hash every word of every text, in order; ``fold`` makes A-Z equal to a-z."""
+    data, bounds = text_bytes(texts)
+    inside, starts = word_starts(data, bounds, kind)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
     kept = np.flatnonzero(inside)
     heads = np.searchsorted(kept, starts)
     lengths = np.diff(np.append(heads, len(kept)))
-    hashes = np.add.reduceat(_BYTE_VALUE[data[kept]] * place_weights(lengths), heads)
+    values = _BYTE_VALUE if fold else _EXACT_VALUE
+    hashes = np.add.reduceat(values[data[kept]] * place_weights(lengths), heads)
     return Words(mix(hashes + lengths.astype(np.uint64)), np.searchsorted(starts, bounds))
 
 
