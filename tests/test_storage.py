@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from tests.readings import meters_frame, readings_frame, series
+from wattlens.operators.consumption import daily_energy
+from wattlens.operators.quality import month_completeness
 from wattlens.plans.clean import clean_meter_readings, read_clean_table, write_clean_table
-from wattlens.plans.incremental import upsert_clean_table
+from wattlens.plans import incremental
+from wattlens.plans.incremental import merge_deliveries, read_clean, read_daily_energy, read_month_completeness
+from wattlens.sources import sinks
 from wattlens.sources.sinks import upsert_partitioned
 
 
@@ -59,13 +65,19 @@ def test_incremental_upsert_equals_rebuild(spark, tmp_path):
         {"meter_id": 1, "reading_ts": rows[80]["reading_ts"] + dt.timedelta(minutes=7), "global_active_power": 2.0, "received_at": late},
     ]
     feed = readings_frame(spark, base + fixes)
-    path = str(tmp_path / "clean")
-    write_clean_table(clean_meter_readings(feed.where(F.col("received_at") < late), meters), path)
-    new_rows = feed.where(F.col("received_at") >= late)
-    upsert_clean_table(spark, path, feed, new_rows, meters)
-    upsert_clean_table(spark, path, feed, new_rows, meters)
-    expected = clean_meter_readings(feed, meters).toPandas()
-    assert_same_rows(read_clean_table(spark, path).toPandas(), expected, ["meter_id", "reading_ts"])
+    tables = str(tmp_path)
+    merge_deliveries(spark, tables, feed.where(F.col("received_at") < late), meters)
+    for _ in range(2):  # a second run changes nothing
+        merge_deliveries(spark, tables, feed.where(F.col("received_at") >= late), meters)
+    _assert_tables_equal_rebuild(spark, tables, feed, meters)
+
+
+def _assert_tables_equal_rebuild(spark, tables, feed, meters):
+    clean = sinks.reuse_point(clean_meter_readings(feed, meters))
+    assert_same_rows(read_clean(spark, tables).toPandas(), clean.toPandas(), ["meter_id", "reading_ts"])
+    assert_same_rows(read_daily_energy(spark, tables).toPandas(), daily_energy(clean).toPandas(), ["meter_id", "day"])
+    months = read_month_completeness(spark, tables, meters).toPandas()
+    assert_same_rows(months, month_completeness(clean, meters).toPandas(), ["meter_id", "month"])
 
 
 def test_catalog_table_and_ad_hoc_sql(spark, tmp_path):
@@ -97,9 +109,8 @@ def test_report_tables_are_written_under_their_month(spark, tmp_path):
         assert months or expected.count() == 0
 
 
-def test_incremental_upsert_with_anchors_near_and_far(spark, tmp_path):
-    import random
-
+def _long_series():
+    """Two meters' random readings made up for the test, one with a week-long outage, and later corrections of some."""
     from tests.test_gap_repair import _random_series
     from wattlens.schema import MEASURES
 
@@ -107,7 +118,7 @@ def test_incremental_upsert_with_anchors_near_and_far(spark, tmp_path):
     rows = []
     for mid, step in ((1, 10), (2, 30)):
         rows += _random_series(rng, mid, 900, step)[2]
-    # Meter 2 has a week-long outage of every measure, so anchors around a late row there are far away.
+    # Meter 2 has a week-long outage of every measure, so the neighbours of a late row there are far away.
     for r in rows:
         if r["meter_id"] == 2 and dt.datetime(2008, 2, 5) <= r["reading_ts"] < dt.datetime(2008, 2, 12):
             for m in MEASURES:
@@ -115,14 +126,85 @@ def test_incremental_upsert_with_anchors_near_and_far(spark, tmp_path):
     early, late = dt.datetime(2011, 1, 1), dt.datetime(2011, 2, 1)
     base = [dict(r, received_at=early) for r in rows]
     picks = rng.sample(range(len(rows)), 25) + [i for i, r in enumerate(rows) if r["meter_id"] == 2][330:333]
-    fixes = [dict(rows[i], global_active_power=rng.choice([None, 1.25, 3.5]), received_at=late) for i in picks]
+    return base, [dict(rows[i], global_active_power=rng.choice([None, 1.25, 3.5]), received_at=late) for i in picks]
+
+
+def test_incremental_upsert_with_neighbours_near_and_far(spark, tmp_path):
+    base, fixes = _long_series()
     meters = meters_frame(spark, {1: 600, 2: 1800})
-    feed = readings_frame(spark, base + fixes)
-    path = str(tmp_path / "clean")
-    write_clean_table(clean_meter_readings(feed.where(F.col("received_at") < late), meters), path)
-    upsert_clean_table(spark, path, feed, feed.where(F.col("received_at") >= late), meters)
-    expected = clean_meter_readings(feed, meters).toPandas()
-    assert_same_rows(read_clean_table(spark, path).toPandas(), expected, ["meter_id", "reading_ts"])
+    tables = str(tmp_path)
+    merge_deliveries(spark, tables, readings_frame(spark, base), meters)
+    # One correction at a time at first, so that hardly any other day is touched.
+    for batch in ([fixes[-1]], [fixes[0]], fixes[1:]):
+        merge_deliveries(spark, tables, readings_frame(spark, batch), meters)
+    _assert_tables_equal_rebuild(spark, tables, readings_frame(spark, base + fixes), meters)
+
+
+def test_new_readings_read_only_their_own_months(spark, tmp_path, monkeypatch):
+    start = dt.datetime(2008, 1, 1)
+    rows = series(1, [1.0] * 300, [720 * i for i in range(300)], start=start)
+    meters = meters_frame(spark, {1: 3600})
+    tables = str(tmp_path)
+    merge_deliveries(spark, tables, readings_frame(spark, rows), meters)
+    newest = series(1, [2.0, None], [720 * 300, 720 * 301], start=start)
+    read, list_months = [], incremental._months
+
+    def noted(days):
+        read.extend(list_months(days))
+        return list_months(days)
+
+    monkeypatch.setattr(incremental, "_months", noted)
+    before = {p: os.stat(f"{tables}/clean/{p}").st_mtime_ns for p in os.listdir(f"{tables}/clean") if p.startswith("month=")}
+    merge_deliveries(spark, tables, readings_frame(spark, newest), meters)
+    assert set(read) == {"2008-05"}
+    after = {p: os.stat(f"{tables}/clean/{p}").st_mtime_ns for p in before}
+    assert [p for p in before if before[p] != after[p]] == ["month=2008-05"]
+    days = spark.createDataFrame([(1, dt.date(2008, 5, 30))], f"meter_id long, {incremental.CHUNK} date")
+    plan = incremental._current_days(spark, tables, days)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan and "= 2008-05)" in plan
+
+
+@pytest.mark.parametrize("moment, table", [("before", 1), ("between", 0), ("between", 1), ("after", 2)])
+def test_a_stopped_update_is_made_good(spark, tmp_path, monkeypatch, moment, table):
+    first = series(1, [1.0, None, 3.0, 4.0], [0, 720, 1440, 2160], start=dt.datetime(2008, 1, 31))
+    late = [dict(first[0], global_active_power=9.0, received_at=dt.datetime(2011, 3, 1))]
+    meters = meters_frame(spark, {1: 1800})
+    tables = str(tmp_path)
+    merge_deliveries(spark, tables, readings_frame(spark, first), meters)
+    move_in, swaps = sinks._move_in, []
+
+    def stop(session, stage, target, partition_by):
+        swaps.append(target)
+        if len(swaps) <= table or moment == "after":
+            move_in(session, stage, target, partition_by)
+        if len(swaps) == table + 1:
+            if moment == "between":
+                sinks.remove_own_folder(session, f"{target}/month=2008-01")
+            raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "_move_in", stop)
+        with pytest.raises(RuntimeError):
+            merge_deliveries(spark, tables, readings_frame(spark, late), meters)
+    merge_deliveries(spark, tables, readings_frame(spark, late), meters)
+    _assert_tables_equal_rebuild(spark, tables, readings_frame(spark, first + late), meters)
+
+
+def test_a_rebuild_is_not_undone_by_an_earlier_stopped_update(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "key int, value string, month string")
+    upsert_partitioned(spark, path, rows((1, "a", "2008-01"), (2, "b", "2008-02")), ["key"], ["month"])
+
+    def stop(*_):
+        raise RuntimeError("stopped before the months were replaced")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sinks, "_move_in", stop)
+        with pytest.raises(RuntimeError):
+            upsert_partitioned(spark, path, rows((1, "old", "2008-01")), ["key"], ["month"])
+    sinks.write_partitioned(rows((1, "new", "2008-01")), path, whole=True)
+    upsert_partitioned(spark, path, rows((3, "c", "2008-03")), ["key"], ["month"])
+    assert sorted((r.key, r.value) for r in spark.read.parquet(path).collect()) == [(1, "new"), (3, "c")]
 
 
 def test_table_writers_replace_their_tables(spark, tmp_path):

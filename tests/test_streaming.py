@@ -12,6 +12,7 @@ from wattlens.operators.consumption import daily_energy
 from wattlens.operators.quality import month_completeness
 from wattlens.operators.readings import current_readings
 from wattlens.plans.clean import clean_meter_readings
+from wattlens.plans.incremental import merge_deliveries, read_clean, read_daily_energy, read_month_completeness
 from wattlens.schema import EXPORT_FILES, EXPORT_LINES, METER_READINGS
 from wattlens.sources.exports import ingest_export_lines
 from wattlens.streaming import feeds
@@ -45,38 +46,34 @@ def _stream(spark, landing):
 
 def test_current_readings_stream_restarts_from_its_checkpoint(spark, tmp_path):
     first, late = _deliveries()
-    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "current", "checkpoint"))
+    landing, tables, ckpt = (str(tmp_path / n) for n in ("landing", "tables", "checkpoint"))
     _land(spark, first, f"{landing}/a")
-    feeds.start_current_readings(spark, _stream(spark, landing), table, ckpt).awaitTermination()
+    feeds.start_current_readings(spark, _stream(spark, landing), tables, ckpt).awaitTermination()
     _land(spark, late, f"{landing}/b")
-    feeds.start_current_readings(spark, _stream(spark, landing), table, ckpt).awaitTermination()
-    feeds.start_current_readings(spark, _stream(spark, landing), table, ckpt).awaitTermination()
+    feeds.start_current_readings(spark, _stream(spark, landing), tables, ckpt).awaitTermination()
+    feeds.start_current_readings(spark, _stream(spark, landing), tables, ckpt).awaitTermination()
     expected = current_readings(readings_frame(spark, first + late)).toPandas()
-    got = feeds.read_current_table(spark, table).toPandas()
+    got = feeds.read_current_table(spark, tables).toPandas()
     assert_same_rows(got, expected, ["meter_id", "reading_ts"])
 
 
 def test_rollups_follow_late_rows_and_survive_a_replayed_batch(spark, tmp_path):
     first, late = _deliveries()
     meters = meters_frame(spark, {1: 60, 2: 1800})
-    tables = str(tmp_path / "tables")
-    paths = [f"{tables}/{n}" for n in ("current", "clean", "daily", "months")]
-    feeds.refresh_clean_rollups(spark, readings_frame(spark, first), meters, *paths)
-    late_batch = readings_frame(spark, late)
-    feeds.refresh_clean_rollups(spark, late_batch, meters, *paths)
-    feeds.refresh_clean_rollups(spark, late_batch, meters, *paths)  # a replay changes nothing
-    feed = readings_frame(spark, first + late)
-    clean = clean_meter_readings(feed, meters)
-    assert_same_rows(
-        feeds.read_daily_table(spark, tables).toPandas(), daily_energy(clean).toPandas(), ["meter_id", "day"]
-    )
+    landing, tables, ckpt = (str(tmp_path / n) for n in ("landing", "tables", "checkpoint"))
+    for name, rows in (("a", first), ("b", late)):
+        _land(spark, rows, f"{landing}/{name}")
+        feeds.start_clean_rollups(spark, _stream(spark, landing), lambda: meters, tables, ckpt).awaitTermination()
+    merge_deliveries(spark, tables, readings_frame(spark, late), meters)  # a replay changes nothing
+    clean = clean_meter_readings(readings_frame(spark, first + late), meters)
+    assert_same_rows(read_daily_energy(spark, tables).toPandas(), daily_energy(clean).toPandas(), ["meter_id", "day"])
     assert_same_rows(
-        feeds.read_months_table(spark, tables).toPandas(),
+        read_month_completeness(spark, tables, meters).toPandas(),
         month_completeness(clean, meters).toPandas(),
         ["meter_id", "month"],
     )
-    stored = spark.read.parquet(f"{tables}/clean").drop("month")
-    assert_same_rows(stored.select(*clean.drop("month").columns).toPandas(), clean.drop("month").toPandas(), ["meter_id", "reading_ts"])
+    stored = read_clean(spark, tables)
+    assert_same_rows(stored.toPandas(), clean.toPandas(), ["meter_id", "reading_ts"])
     assert stored.where(F.col("meter_id") == 1).count() == 97
 
 

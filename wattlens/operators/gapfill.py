@@ -53,40 +53,45 @@ def _pos(m: str) -> str:
     return f"_pos_{m}"
 
 
-def attach_neighbours(current: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Add, per measure, the nearest earlier and later non-null value and the run position.
+def _numbered(current: DataFrame) -> DataFrame:
+    """Add ``_i``, each row's number within its chunk."""
+    return current.withColumn("_i", F.row_number().over(Window.partitionBy("meter_id", CHUNK).orderBy("reading_ts")).cast("long"))
 
-    ``current`` holds one row per ``(meter_id, reading_ts)`` and the chunk column
-    (see ``current_readings(keep_chunk=True)``). Added columns, per measure ``m``:
 
-    - ``_prev_m`` / ``_next_m``: ``struct(g, t, v)`` of the nearest non-null value
-      strictly before / after the row (``g`` is the meter-wide row number), or NULL;
-    - ``_pos_m``: the row's 1-based position in the meter-wide run of NULL values
-      of ``m`` that contains it (meaningful on NULL rows only).
+def _own(m: str) -> Column:
+    """Row number, time and value of a non-null measure."""
+    return F.when(F.col(m).isNotNull(), F.struct(F.col("_i").alias("i"), F.col("reading_ts").alias("t"), F.col(m).alias("v")))
 
-    Also ``_g`` (the row's meter-wide row number, from 1) and ``_total`` (the
-    meter's row count).
-    """
-    local = Window.partitionBy("meter_id", CHUNK).orderBy("reading_ts")
-    numbered = current.withColumn("_i", F.row_number().over(local).cast("long"))
-    own = {
-        m: F.when(F.col(m).isNotNull(), F.struct(F.col("_i").alias("i"), F.col("reading_ts").alias("t"), F.col(m).alias("v")))
-        for m in measures
-    }
 
-    # Per-chunk row count and first / last non-null (row, time, value) per measure.
+def _summaries(numbered: DataFrame, measures: Sequence[str]) -> DataFrame:
     # Structs compare by their first field, so min / max pick the first / last row.
-    summary = numbered.groupBy("meter_id", CHUNK).agg(
+    return numbered.groupBy("meter_id", CHUNK).agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.min(own[m]).alias(f"_first_{m}") for m in measures],
-        *[F.max(own[m]).alias(f"_last_{m}") for m in measures],
+        *[F.min(_own(m)).alias(f"_first_{m}") for m in measures],
+        *[F.max(_own(m)).alias(f"_last_{m}") for m in measures],
     )
+
+
+def day_summaries(current: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """What other days need to know of each meter's day: ``_rows``, and per measure its first and last non-null value.
+
+    ``_first_m`` and ``_last_m`` are ``struct(i, t, v)``: the row's number in the day, its time and its value.
+    """
+    return _summaries(_numbered(current), measures)
+
+
+def day_carries(summaries: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """What each day needs to know of the others, from the summaries of all days of its meter.
+
+    Adds ``_offset`` (the meter's rows before the day), ``_total`` (all its rows) and per
+    measure ``_cin_m`` and ``_cout_m``, the last non-null value before the day and the
+    first after it. All places are then row numbers over the whole meter.
+    """
     by_day = Window.partitionBy("meter_id").orderBy(CHUNK)
-    summary = summary.withColumns(
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summaries.withColumns(
         {
-            "_offset": F.coalesce(
-                F.sum("_rows").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ).cast("long"),
+            "_offset": F.coalesce(F.sum("_rows").over(before), F.lit(0)).cast("long"),
             "_total": F.sum("_rows").over(Window.partitionBy("meter_id")).cast("long"),
         }
     )
@@ -97,25 +102,43 @@ def attach_neighbours(current: DataFrame, measures: Sequence[str] = MEASURES) ->
             c.isNotNull(), F.struct((F.col("_offset") + c["i"]).alias("g"), c["t"].alias("t"), c["v"].alias("v"))
         )
 
-    summary = summary.withColumns(
-        {**{f"_first_{m}": meter_wide(f"_first_{m}") for m in measures}, **{f"_last_{m}": meter_wide(f"_last_{m}") for m in measures}}
-    )
-    # Carry-ins: the last non-null before the chunk and the first after it. The
-    # forward lookup runs over the reversed order, so both frames are
+    summary = summary.withColumns({name: meter_wide(name) for m in measures for name in (f"_first_{m}", f"_last_{m}")})
+    # The forward lookup runs over the reversed order, so both frames are
     # "unbounded preceding" and linear.
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("meter_id").orderBy(F.col(CHUNK).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carries = summary.select(
-        "meter_id",
-        CHUNK,
-        "_offset",
-        "_total",
+    return summary.select(
+        "*",
         *[F.last(f"_last_{m}", ignorenulls=True).over(before).alias(f"_cin_{m}") for m in measures],
         *[F.last(f"_first_{m}", ignorenulls=True).over(after).alias(f"_cout_{m}") for m in measures],
     )
 
+
+def attach_neighbours(current: DataFrame, measures: Sequence[str] = MEASURES, carries: DataFrame | None = None) -> DataFrame:
+    """Add, per measure, the nearest earlier and later non-null value and the run position.
+
+    ``current`` holds one row per ``(meter_id, reading_ts)`` and the chunk column
+    (see ``current_readings(keep_chunk=True)``). Added columns, per measure ``m``:
+
+    - ``_prev_m`` / ``_next_m``: ``struct(g, t, v)`` of the nearest non-null value
+      strictly before / after the row (``g`` is the meter-wide row number), or NULL;
+    - ``_pos_m``: the row's 1-based position in the meter-wide run of NULL values
+      of ``m`` that contains it (meaningful on NULL rows only).
+
+    Also ``_g`` (the row's meter-wide row number, from 1) and ``_total`` (the
+    meter's row count).
+
+    ``current`` holds whole series, or whole days of them with ``carries``, their rows
+    of ``day_carries``; days without carries are then left out.
+    """
+    numbered = _numbered(current)
+    if carries is None:
+        carries = day_carries(_summaries(numbered, measures), measures)
+    carries = carries.select(
+        "meter_id", CHUNK, "_offset", "_total", *[f"_cin_{m}" for m in measures], *[f"_cout_{m}" for m in measures]
+    )
+
     # Local neighbours inside the chunk (lag / lead IGNORE NULLS are linear).
-    with_local = numbered.withColumns({f"_own_{m}": own[m] for m in measures}).select(
+    with_local = numbered.withColumns({f"_own_{m}": _own(m) for m in measures}).select(
         *numbered.columns,
         *[_over_chunk(f"lag(_own_{m})").alias(f"_lp_{m}") for m in measures],
         *[_over_chunk(f"lead(_own_{m})").alias(f"_ln_{m}") for m in measures],
@@ -177,15 +200,17 @@ def fill_short_gaps(
     limit: int = MAX_GAP_ROWS,
     measures: Sequence[str] = MEASURES,
     trigger: str = ACTIVE_POWER,
+    carries: DataFrame | None = None,
 ) -> DataFrame:
     """Repair gaps of at most ``max_gap`` rows of ``trigger``; add ``was_filled``.
 
     On rows of a short gap, every NULL measure is interpolated within the first
     ``limit`` rows of its own NULL run. Other rows are unchanged. ``was_filled``
-    is true where ``trigger`` was NULL before and is not after.
+    is true where ``trigger`` was NULL before and is not after. ``carries`` as in
+    ``attach_neighbours``.
     """
     cols = tuple(dict.fromkeys((trigger, *measures)))
-    attached = attach_neighbours(current, cols)
+    attached = attach_neighbours(current, cols, carries)
     short_gap = F.col(trigger).isNull() & (run_length(trigger) <= max_gap)
     filled = {
         m: F.when(short_gap & F.col(m).isNull() & (F.col(_pos(m)) <= limit), _interpolate(m)).otherwise(F.col(m))

@@ -89,7 +89,11 @@ def month_completeness(clean: DataFrame, meters: DataFrame) -> DataFrame:
     ``days_of_data = readings * interval_seconds / 86400``: what counts is the
     amount of data, not the number of distinct dates.
     """
-    per_month = clean.groupBy("meter_id", "month").agg(F.count(ACTIVE_POWER).alias("readings"))
+    return months_of_data(clean.groupBy("meter_id", "month").agg(F.count(ACTIVE_POWER).alias("readings")), meters)
+
+
+def months_of_data(per_month: DataFrame, meters: DataFrame) -> DataFrame:
+    """``month_completeness`` from the number of readings of each meter and month that has any."""
     filled = fill_calendar(per_month, ["meter_id"], "month", "month", {"readings": F.lit(0).cast("long")})
     intervals = meters.select("meter_id", "interval_seconds")
     return filled.join(intervals, "meter_id", "left").select(

@@ -19,13 +19,20 @@ def meter_intervals(meters: DataFrame) -> DataFrame:
     return meters.select("meter_id", "interval_seconds")
 
 
-def clean_current(current: DataFrame, meters: DataFrame, max_gap: int = MAX_GAP_ROWS, keep_chunk: bool = False) -> DataFrame:
+def clean_current(
+    current: DataFrame,
+    meters: DataFrame,
+    max_gap: int = MAX_GAP_ROWS,
+    keep_chunk: bool = False,
+    carries: DataFrame | None = None,
+) -> DataFrame:
     """Clean rows from current readings that carry the chunk column.
 
     Gap repair runs first, then validation and the derived energy, so repaired
     values are validated and priced like measured ones. One row per input row.
+    With ``carries`` (see ``attach_neighbours``) only some days of a series are given.
     """
-    filled = fill_short_gaps(current, max_gap=max_gap)
+    filled = fill_short_gaps(current, max_gap=max_gap, carries=carries)
     with_interval = filled.join(meter_intervals(meters), "meter_id", "left")
     clean = flag_negative_unmetered(flag_violations(derive_energy(with_interval)))
     clean = clean.withColumn("month", month_key("reading_ts"))
@@ -47,8 +54,8 @@ def clean_meter_readings(readings: DataFrame, meters: DataFrame, max_gap: int =
 def write_clean_table(clean: DataFrame, path: str) -> None:
     """Store the clean table partitioned by month, files sorted by meter and time.
 
-    Written with dynamic partition overwrite: a rerun after a stop replaces the
-    months it writes, so partial output never survives and rows are stored once.
+    Replaces the whole table, months without rows and unfinished updates included, so
+    a rerun after a stop leaves nothing of the first try and rows are stored once.
     """
     write_partitioned(
         clean.select(*CLEAN_COLUMNS),
@@ -56,6 +63,7 @@ def write_clean_table(clean: DataFrame, path: str) -> None:
         partition_by=("month",),
         cluster_by=("month", "meter_id"),
         sort_within=("meter_id", "reading_ts"),
+        whole=True,
     )
 
 

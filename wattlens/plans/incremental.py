@@ -1,150 +1,165 @@
-"""Incremental maintenance of the clean readings table.
-
-New deliveries (late rows and corrections) change the clean values of more
-rows than their own: interpolation neighbours and run lengths reach across
-gaps of any length. The reach ends at an *anchor*: a reading that no new
-delivery touches and whose seven measures are all present. No gap crosses an
-anchor and no interpolation looks past one, so the clean values of rows
-between two consecutive anchors depend only on the rows between them.
-
-The upsert therefore recomputes exactly the segments between anchors that
-contain a touched reading (with their bounding anchors), and rewrites the
-month partitions holding those rows. Everything else in the table stays as
-stored. Running it again with the same deliveries rewrites identical content.
-
-Anchors are searched first within a few days around each touched day, so a
-batch reads and windows only those days. A meter with a touched reading whose
-anchors lie outside that window (a long outage, or the start or end of its
-series) is handled from its whole history instead.
-"""
-
-from __future__ import annotations
+"""Incremental maintenance of the clean readings and the tables kept beside them.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+New deliveries (late rows and corrections) change the clean values of more rows than
+their own: interpolation neighbours and run lengths reach across gaps of any length.
+What one day needs to know of all others is little, though: of each measure the nearest
+values outside the day and how many rows away they are. The day table therefore keeps a
+summary of every meter and day, its row count and the first and last value of each
+measure. After new deliveries, the neighbours of every day are looked up in the
+summaries as they were and as they are now. A day is cleaned again if it has new rows, or
+if it begins or ends with a missing value whose neighbour changed; nothing else is read.
 
-from wattlens.operators.gapfill import attach_neighbours
-from wattlens.operators.readings import CHUNK, current_readings
-from wattlens.plans.clean import clean_current
-from wattlens.schema import CLEAN_COLUMNS, MEASURES
-from wattlens.sources.sinks import upsert_partitioned
+Three tables lie under one folder, each partitioned by month:
 
-_ANCHOR = "_anchor"
+- ``current``: one current reading per meter and time, values as delivered;
+- ``clean``: the clean readings;
+- ``days``: per meter and day the summary, the energy and the number of readings.
 
+Only the months of changed days are read and rewritten. Merging the same deliveries
+again changes nothing, so a job that was stopped anywhere is simply run again.
+"""
 
-def touched_segments(current: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of ``current`` whose clean values may change, with their bounding anchors.
+from __future__ import annotations
 
-    ``current`` is the merged current-readings series of the meters concerned,
-    with the chunk column; ``touched`` holds ``(meter_id, reading_ts)`` of new
-    deliveries. Returns rows of ``current`` (same columns).
-    """
-    marks = touched.select("meter_id", "reading_ts", F.lit(True).alias("_touched")).distinct()
-    all_present = F.lit(True)
-    for m in MEASURES:
-        all_present = all_present & F.col(m).isNotNull()
-    marked = current.join(marks, ["meter_id", "reading_ts"], "left").withColumn(
-        _ANCHOR, F.when(all_present & F.col("_touched").isNull(), F.lit(1.0))
-    )
-    located = attach_neighbours(marked.drop("_touched"), (_ANCHOR,))
-    is_anchor = F.col(_ANCHOR).isNotNull()
-    prev_anchor = F.coalesce(F.col(f"_prev_{_ANCHOR}")["g"], F.lit(0))
-    # Segment id: the meter-wide row number of the anchor that opens the segment (0 before the first).
-    located = located.withColumn("_seg", F.when(is_anchor, F.col("_g")).otherwise(prev_anchor)).withColumn(
-        "_seg_before", F.when(is_anchor, prev_anchor)
-    )
-    hit = (
-        located.join(marks, ["meter_id", "reading_ts"], "left_semi")
-        .select(F.col("meter_id").alias("_hit_meter"), F.col("_seg").alias("_hit"))
-        .distinct()
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wattlens.functions import day_of, month_key, nan_to_null, sum0
+from wattlens.operators.calendar import fill_calendar
+from wattlens.operators.gapfill import day_carries, day_summaries
+from wattlens.operators.quality import months_of_data
+from wattlens.operators.readings import CHUNK
+from wattlens.plans.clean import clean_current, read_clean_table
+from wattlens.schema import ACTIVE_POWER, CLEAN_COLUMNS, CURRENT_COLUMNS, MEASURES, METER_READINGS
+from wattlens.settings import MAX_GAP_ROWS
+from wattlens.sources.sinks import open_table, reuse_point, upsert_partitioned
+
+_VALUE = T.StructType().add("i", T.LongType()).add("t", T.TimestampNTZType()).add("v", T.DoubleType())
+CURRENT_TABLE = T.StructType([*METER_READINGS.fields, T.StructField("month", T.StringType())])
+SUMMARY = T.StructType(
+    [
+        T.StructField("meter_id", T.LongType()),
+        T.StructField(CHUNK, T.DateType()),
+        T.StructField("_rows", T.LongType()),
+        *[T.StructField(f"_{end}_{m}", _VALUE) for end in ("first", "last") for m in MEASURES],
+    ]
+)
+DAY_TABLE = T.StructType(
+    [
+        *[T.StructField(f.name.lstrip("_"), f.dataType) for f in SUMMARY.fields],
+        T.StructField("kwh", T.DoubleType()),
+        T.StructField("readings", T.LongType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+
+
+def table_path(tables: str, name: str) -> str:
+    """Where the table ``current``, ``clean`` or ``days`` lies under ``tables``."""
+    return f"{tables.rstrip('/')}/{name}"
+
+
+def _months(days: DataFrame) -> list[str]:
+    """The months of some days: a short list, which lets scans skip all other months."""
+    return sorted(row[0] for row in days.select(month_key(CHUNK)).distinct().collect())
+
+
+def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> None:
+    """Merge head-end deliveries into the ``current`` table; the latest delivery of a reading stands whole."""
+    rows = deliveries.select("meter_id", "reading_ts", *[nan_to_null(m).alias(m) for m in MEASURES], "received_at")
+    upsert_partitioned(
+        spark,
+        table_path(tables, "current"),
+        rows.withColumn("month", month_key("reading_ts")),
+        keys=("meter_id", "reading_ts"),
+        partition_by=("month",),
+        prefer="received_at",
+        cluster_by=("month", "meter_id"),
+        sort_within=("meter_id", "reading_ts"),
     )
-    same_meter = F.col("meter_id") == F.col("_hit_meter")
-    opens = located.join(hit, same_meter & (F.col("_seg") == F.col("_hit")), "left_semi")
-    closes = located.where(is_anchor).join(hit, same_meter & (F.col("_seg_before") == F.col("_hit")), "left_semi")
-    return opens.unionByName(closes).select(*current.columns).distinct()
-
 
-# Days on each side of a touched day searched for anchors before a meter's whole history is read.
-ANCHOR_WINDOW_DAYS = 3
 
+def _current_days(spark: SparkSession, tables: str, days: DataFrame) -> DataFrame:
+    """Current readings of the given meters and days, with the chunk column."""
+    current = open_table(spark, table_path(tables, "current"), CURRENT_TABLE, ("month",))
+    rows = current.where(F.col("month").isin(_months(days))).withColumn(CHUNK, day_of("reading_ts"))
+    return rows.join(days.select("meter_id", CHUNK), ["meter_id", CHUNK], "left_semi").select(CHUNK, *CURRENT_COLUMNS)
 
-def _window_days(touched: DataFrame, days: int) -> DataFrame:
-    """``(meter_id, chunk day)`` within ``days`` of a touched reading's day."""
-    touched_days = touched.select("meter_id", F.to_date("reading_ts").alias("_d")).distinct()
-    return touched_days.select(
-        "meter_id",
-        F.explode(F.sequence(F.date_sub("_d", days), F.date_add("_d", days))).alias(CHUNK),
-    ).distinct()
 
+def _reach(m: str) -> list[Column]:
+    """What the clean values of a day's missing ``m`` take from other days: nothing unless the day begins or ends with one.
 
-def _unresolved_meters(current_window: DataFrame, touched: DataFrame, days: int) -> list[int]:
-    """Meters with a touched reading whose anchors are not both within ``days`` of its day."""
-    marks = touched.select("meter_id", "reading_ts", F.lit(True).alias("_touched")).distinct()
-    all_present = F.lit(True)
-    for m in MEASURES:
-        all_present = all_present & F.col(m).isNotNull()
-    marked = current_window.join(marks, ["meter_id", "reading_ts"], "left").withColumn(
-        _ANCHOR, F.when(all_present & F.col("_touched").isNull(), F.lit(1.0))
-    )
-    located = attach_neighbours(marked, (_ANCHOR,)).where(F.col("_touched"))
-    day = F.to_date("reading_ts")
-    prev_t, next_t = F.col(f"_prev_{_ANCHOR}")["t"], F.col(f"_next_{_ANCHOR}")["t"]
-    ok = (
-        prev_t.isNotNull()
-        & next_t.isNotNull()
-        & (F.to_date(prev_t) >= F.date_sub(day, days))
-        & (F.to_date(next_t) <= F.date_add(day, days))
-    )
-    rows = located.where(~ok).select("meter_id").distinct().collect()
-    return sorted(r.meter_id for r in rows)
-
+    Values further away than gap repair looks are alike.
+    """
+    offset, first, last = F.col("_offset"), F.col(f"_first_{m}")["g"], F.col(f"_last_{m}")["g"]
+    before, after = F.col(f"_cin_{m}"), F.col(f"_cout_{m}")
+    rows_before = F.least(offset - F.coalesce(before["g"], F.lit(0)), F.lit(MAX_GAP_ROWS + 1))
+    rows_after = F.least(F.coalesce(after["g"], F.col("_total") + 1) - offset - F.col("_rows"), F.lit(MAX_GAP_ROWS + 2))
+    return [
+        F.when(F.coalesce(first, offset + F.col("_rows") + 1) > offset + 1, F.struct(rows_before, before["t"], before["v"])),
+        F.when(F.coalesce(last, offset) < offset + F.col("_rows"), F.struct(rows_after, after["t"], after["v"])),
+    ]
 
-def windowed_segments(current: DataFrame, touched: DataFrame, days: int = ANCHOR_WINDOW_DAYS) -> DataFrame:
-    """``touched_segments`` reading only the days around touched readings where that suffices.
 
-    ``current`` is the current-readings series with the chunk column; it is
-    filtered before any window runs. The list of meters needing their whole
-    history is small (at most one entry per meter) and decides the plan.
-    """
-    touched = touched.select("meter_id", "reading_ts").distinct()
-    window = current.join(_window_days(touched, days), ["meter_id", CHUNK], "left_semi")
-    wide = _unresolved_meters(window, touched, days)
-    if not wide:
-        return touched_segments(window, touched)
-    wide_meters = F.col("meter_id").isin(wide)
-    near = touched_segments(window.where(~wide_meters), touched.where(~wide_meters))
-    far = touched_segments(current.where(wide_meters), touched.where(wide_meters))
-    return near.unionByName(far)
-
-
-def clean_updates(readings: DataFrame, new_rows: DataFrame, meters: DataFrame) -> DataFrame:
-    """Recomputed clean rows for every reading whose clean values the new rows may change.
-
-    ``readings`` is the whole head-end feed (old and new deliveries); only the
-    meters with new rows are read, and of those mostly the days around the new rows.
-    """
-    meters_hit = new_rows.select("meter_id").distinct()
-    feed = readings.join(meters_hit, "meter_id", "left_semi")
-    current = current_readings(feed, keep_chunk=True)
-    segments = windowed_segments(current, new_rows.select("meter_id", "reading_ts"))
-    return clean_current(segments, meters).select(*CLEAN_COLUMNS)
+def _with_reach(summaries: DataFrame) -> DataFrame:
+    parts = [part for m in MEASURES for part in _reach(m)]
+    return day_carries(summaries).withColumn("_reach", F.struct(*[part.alias(f"r{i}") for i, part in enumerate(parts)]))
 
 
-def upsert_clean_table(
-    spark: SparkSession, clean_path: str, readings: DataFrame, new_rows: DataFrame, meters: DataFrame
-) -> None:
-    """Merge new deliveries into the stored clean table at ``clean_path``.
+def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, meters: DataFrame) -> None:
+    """Merge new head-end deliveries into the tables under ``tables``, creating them at first.
 
-    Afterwards the table equals the clean readings over all deliveries; only the
-    month partitions with recomputed rows are rewritten.
+    Afterwards they hold what cleaning all deliveries at once gives.
     """
-    updates = clean_updates(readings, new_rows, meters)
+    deliveries = deliveries.where(F.col("meter_id").isNotNull() & F.col("reading_ts").isNotNull())
+    touched = reuse_point(deliveries.select("meter_id", day_of("reading_ts").alias(CHUNK)).distinct(), "touched-days")
+    upsert_current(spark, tables, deliveries)
+
+    stored = open_table(spark, table_path(tables, "days"), DAY_TABLE, ("month",))
+    stored = stored.join(touched.select("meter_id").distinct(), "meter_id", "left_semi")
+    known = stored.select(*[F.col(f.name.lstrip("_")).alias(f.name) for f in SUMMARY.fields])
+    fresh = day_summaries(_current_days(spark, tables, touched)).select(*SUMMARY.names)
+    # Stored because the day table is replaced below, and read for both the lookup and the new day rows.
+    summaries = reuse_point(known.join(touched, ["meter_id", CHUNK], "left_anti").unionByName(fresh), "day-summaries")
+
+    earlier = _with_reach(known).select("meter_id", CHUNK, F.col("_reach").alias("_earlier"))
+    marked = touched.withColumn("_touched", F.lit(True))
+    now = _with_reach(summaries).join(earlier, ["meter_id", CHUNK], "left").join(marked, ["meter_id", CHUNK], "left")
+    changed = reuse_point(now.where(F.col("_touched") | ~F.col("_reach").eqNullSafe(F.col("_earlier"))).drop("_reach", "_earlier"), "changed-days")
+
+    clean = clean_current(_current_days(spark, tables, changed), meters, carries=changed)
+    updates = reuse_point(clean.select(*CLEAN_COLUMNS), "clean-updates")
     upsert_partitioned(
         spark,
-        clean_path,
+        table_path(tables, "clean"),
         updates,
         keys=("meter_id", "reading_ts"),
         partition_by=("month",),
         cluster_by=("month", "meter_id"),
         sort_within=("meter_id", "reading_ts"),
     )
+    # The updates hold whole days, so their figures are those of the day. Summaries go last:
+    # until they are replaced, a repeated merge still sees which days change.
+    figures = updates.groupBy("meter_id", day_of("reading_ts").alias(CHUNK)).agg(
+        (sum0("total_wh") / 1000.0).alias("kwh"), F.count(ACTIVE_POWER).alias("readings")
+    )
+    days = summaries.join(figures, ["meter_id", CHUNK]).withColumn("month", month_key(CHUNK)).toDF(*DAY_TABLE.names)
+    upsert_partitioned(spark, table_path(tables, "days"), days, keys=("meter_id", CHUNK), partition_by=("month",))
+
+
+def read_clean(spark: SparkSession, tables: str) -> DataFrame:
+    """The maintained clean readings."""
+    return read_clean_table(spark, table_path(tables, "clean"))
+
+
+def read_daily_energy(spark: SparkSession, tables: str) -> DataFrame:
+    """Energy per meter and day, days without rows between the first and the last one included."""
+    days = spark.read.schema(DAY_TABLE).parquet(table_path(tables, "days"))
+    return fill_calendar(days.select("meter_id", F.col(CHUNK).alias("day"), "kwh"), ["meter_id"], "day", "day", {"kwh": 0.0})
+
+
+def read_month_completeness(spark: SparkSession, tables: str, meters: DataFrame) -> DataFrame:
+    """Readings and days' worth of them per meter and month, months without rows included."""
+    days = spark.read.schema(DAY_TABLE).parquet(table_path(tables, "days"))
+    return months_of_data(days.groupBy("meter_id", "month").agg(F.sum("readings").alias("readings")), meters)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(
@@ -21,12 +22,14 @@ def write_partitioned(
     cluster_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
     fmt: str = "parquet",
+    whole: bool = False,
 ) -> None:
-    """Overwrite the partitions present in ``df`` under ``path``; leave the others.
+    """Overwrite the partitions present in ``df`` under ``path``; leave the others, unless ``whole``.
 
     Dynamic partition overwrite replaces exactly the partitions the job writes,
     which makes a rerun idempotent and lets incremental jobs touch only the
-    months they changed. ``cluster_by`` hash-distributes rows before the write
+    months they changed. ``whole`` replaces the dataset: partitions without new rows go,
+    and so do staged copies of an update that was stopped. ``cluster_by`` hash-distributes rows before the write
     (for example by month and meter) so each task writes few, meter-sorted
     files; it should include a key finer than the partition column, or a whole
     partition would land in one task.
@@ -34,7 +37,7 @@ def write_partitioned(
     out = df.repartition(*cluster_by) if cluster_by else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -118,6 +121,19 @@ def _move_in(spark: SparkSession, stage: str, path: str, partition_by: Sequence[
     write_partitioned(staged.parquet(stage), path, partition_by=partition_by)
 
 
+def open_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
+    """A dataset that is kept up to date with ``upsert_partitioned``, or no rows before its first write.
+
+    Read such a dataset through this function in every job that also updates it: it
+    first completes an update that was stopped while partitions were replaced, when
+    some of them may be missing.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    finish_replacements(spark, path, partition_by)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def finish_replacements(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Complete what a stopped ``replace_partitions`` began; call it before reading the dataset to update it.
 
@@ -154,15 +170,19 @@ def upsert_partitioned(
     with the greatest ``prefer`` value wins, stored rows included (so an older
     delivery never replaces a newer one); without ``prefer`` the update wins.
     Rows with equal ``prefer`` are copies, so the choice among them is free.
+    ``updates`` is read twice; its partition columns must not be null.
     Running the same upsert twice leaves the dataset as after the first run.
     """
     cols = updates.columns
     incoming = updates.withColumn("_side", F.lit(1))
-    if path_exists(spark, path):
-        finish_replacements(spark, path, partition_by)
-        stored = spark.read.schema(updates.schema).parquet(path)
-        touched = updates.select(*partition_by).distinct()
-        incoming = stored.join(touched, list(partition_by), "left_semi").withColumn("_side", F.lit(0)).unionByName(incoming)
+    stored = open_table(spark, path, updates.schema, partition_by)
+    # A short list of values, so that only the files of these partitions are read.
+    touched = updates.select(*partition_by).distinct().collect()
+    if not touched:
+        return
+    for name in partition_by:
+        stored = stored.where(F.col(name).isin(sorted({row[name] for row in touched})))
+    incoming = stored.withColumn("_side", F.lit(0)).unionByName(incoming)
     rank = F.struct(F.col(prefer), F.col("_side")) if prefer else F.col("_side")
     merged = (
         incoming.groupBy(*keys)

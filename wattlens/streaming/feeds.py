@@ -8,8 +8,8 @@ its checkpoint without losing or repeating input:
   current-readings table (a later ``received_at`` wins, whatever the arrival
   order); no watermark, so late rows are never dropped.
 - ``start_clean_rollups``: the same upsert, then the clean table, daily energy
-  and month completeness brought up to date for the readings each batch
-  touches (late rows and corrections revise earlier days and months).
+  and month completeness brought up to date for the days each batch changes
+  (see ``wattlens.plans.incremental``; late rows and corrections revise earlier days).
 - ``start_export_ingest``: raw export lines parsed into typed readings and a
   quarantine of rejected lines; lines of unregistered files wait for their file.
 
@@ -20,164 +20,41 @@ batch after a failure changes nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattlens.functions import day_of, month_key, nan_to_null, sum0
-from wattlens.operators.calendar import fill_calendar
-from wattlens.operators.readings import CHUNK
-from wattlens.plans.clean import clean_current
-from wattlens.plans.incremental import windowed_segments
-from wattlens.schema import CLEAN_COLUMNS, CURRENT_COLUMNS, MEASURES
-from wattlens.sources.exports import ingest_export_lines
-from wattlens.sources.sinks import path_exists, remove_own_folder, upsert_partitioned
+from wattlens.plans.incremental import merge_deliveries, table_path, upsert_current
+from wattlens.schema import CURRENT_COLUMNS
+from wattlens.sources.exports import parse_lines, split_parsed, with_meter
+from wattlens.sources.sinks import path_exists, reuse_point
 
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _month_partitioned_current(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        "meter_id", "reading_ts", *[nan_to_null(m).alias(m) for m in MEASURES], "received_at"
-    ).withColumn("month", month_key("reading_ts"))
-
-
-def upsert_current_batch(spark: SparkSession, batch: DataFrame, current_path: str) -> None:
-    """Merge one batch of deliveries into the current-readings table (partitioned by month)."""
-    upsert_partitioned(
-        spark,
-        current_path,
-        _month_partitioned_current(batch),
-        keys=("meter_id", "reading_ts"),
-        partition_by=("month",),
-        prefer="received_at",
-        cluster_by=("month", "meter_id"),
-        sort_within=("meter_id", "reading_ts"),
-    )
-
-
-def read_current_table(spark: SparkSession, current_path: str) -> DataFrame:
-    """The stored current-readings table with the columns of ``current_readings``."""
-    return spark.read.parquet(current_path).select(*CURRENT_COLUMNS)
+def read_current_table(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored current readings with the columns of ``current_readings``."""
+    return spark.read.parquet(table_path(tables, "current")).select(*CURRENT_COLUMNS)
 
 
 def start_current_readings(
     spark: SparkSession,
     deliveries: DataFrame,
-    current_path: str,
+    tables: str,
     checkpoint: str,
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the current-readings table at ``current_path`` up to date from a stream of deliveries."""
+    """Keep the table ``current`` under ``tables`` up to date from a stream of deliveries."""
     writer = deliveries.writeStream.foreachBatch(
-        lambda batch, _epoch: upsert_current_batch(spark, batch, current_path)
+        lambda batch, _epoch: upsert_current(spark, tables, batch)
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def refresh_clean_rollups(
-    spark: SparkSession,
-    batch: DataFrame,
-    meters: DataFrame,
-    current_path: str,
-    clean_path: str,
-    daily_path: str,
-    months_path: str,
-) -> None:
-    """Apply one batch of deliveries to the current, clean, daily and monthly tables.
-
-    The clean rows recomputed are exactly those between the anchors around the
-    touched readings (see ``wattlens.plans.incremental``); daily energy and
-    month completeness are then recomputed for the days and months holding
-    those rows, and the calendars are extended with empty days and months
-    where a meter's span grew.
-    """
-    touched = batch.select("meter_id", "reading_ts").distinct()
-    upsert_current_batch(spark, batch, current_path)
-    meters_hit = touched.select("meter_id").distinct()
-    current = (
-        read_current_table(spark, current_path)
-        .join(meters_hit, "meter_id", "left_semi")
-        .withColumn(CHUNK, day_of("reading_ts"))
-    )
-    recomputed = clean_current(windowed_segments(current, touched), meters).select(*CLEAN_COLUMNS)
-    # The recomputed rows feed three upserts: store them once so the batch plan stays small.
-    stage = f"{clean_path.rstrip('/')}_batches/{uuid.uuid4().hex}"
-    recomputed.write.mode("overwrite").parquet(stage)
-    updates = spark.read.schema(recomputed.schema).parquet(stage)
-    upsert_partitioned(
-        spark,
-        clean_path,
-        updates,
-        keys=("meter_id", "reading_ts"),
-        partition_by=("month",),
-        cluster_by=("month", "meter_id"),
-        sort_within=("meter_id", "reading_ts"),
-    )
-    clean = spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
-    _refresh_daily(spark, clean, updates, daily_path)
-    _refresh_months(spark, clean, updates, meters, months_path)
-    remove_own_folder(spark, stage)
-
-
-def _refresh_daily(spark: SparkSession, clean: DataFrame, updates: DataFrame, daily_path: str) -> None:
-    days = updates.select("meter_id", day_of("reading_ts").alias("day")).distinct()
-    fresh = (
-        clean.withColumn("day", day_of("reading_ts"))
-        .join(days, ["meter_id", "day"], "left_semi")
-        .groupBy("meter_id", "day")
-        .agg((sum0("total_wh") / 1000.0).alias("kwh"))
-    )
-    known = _stored(spark, daily_path, fresh.select("meter_id"), ["meter_id", "day", "kwh"])
-    # Empty days inside the grown span of each meter get 0; stored days keep their value.
-    spanned = fill_calendar(fresh.unionByName(known.join(fresh, ["meter_id", "day"], "left_anti")), ["meter_id"], "day", "day", {"kwh": 0.0})
-    changed = spanned.join(known, ["meter_id", "day"], "left_anti").unionByName(fresh).dropDuplicates(["meter_id", "day"])
-    upsert_partitioned(
-        spark, daily_path, changed.withColumn("month", month_key("day")), keys=("meter_id", "day"), partition_by=("month",)
-    )
-
-
-def _refresh_months(spark: SparkSession, clean: DataFrame, updates: DataFrame, meters: DataFrame, months_path: str) -> None:
-    months = updates.select("meter_id", "month").distinct()
-    fresh = (
-        clean.join(months, ["meter_id", "month"], "left_semi")
-        .groupBy("meter_id", "month")
-        .agg(F.count("global_active_power").alias("readings"))
-    )
-    known = _stored(spark, months_path, fresh.select("meter_id"), ["meter_id", "month", "readings"])
-    spanned = fill_calendar(
-        fresh.unionByName(known.join(fresh, ["meter_id", "month"], "left_anti")),
-        ["meter_id"],
-        "month",
-        "month",
-        {"readings": F.lit(0).cast("long")},
-    )
-    changed = spanned.join(known, ["meter_id", "month"], "left_anti").unionByName(fresh).dropDuplicates(["meter_id", "month"])
-    intervals = meters.select("meter_id", "interval_seconds")
-    out = changed.join(intervals, "meter_id", "left").select(
-        "meter_id",
-        "month",
-        F.col("readings").cast("long").alias("readings"),
-        (F.col("readings") * F.col("interval_seconds").cast("double") / F.lit(86400.0)).alias("days_of_data"),
-        F.col("month").alias("part"),
-    )
-    upsert_partitioned(spark, months_path, out, keys=("meter_id", "month"), partition_by=("part",))
-
-
-def _stored(spark: SparkSession, path: str, meters_hit: DataFrame, cols: list[str]) -> DataFrame:
-    """Stored rows of the given meters, or an empty frame before the first write."""
-    if path_exists(spark, path):
-        return spark.read.parquet(path).join(meters_hit.distinct(), "meter_id", "left_semi").select(*cols)
-    schema = {"meter_id": "bigint", "day": "date", "kwh": "double", "month": "string", "readings": "bigint"}
-    return spark.createDataFrame([], ", ".join(f"{c} {schema[c]}" for c in cols))
-
-
 def start_clean_rollups(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -187,28 +64,20 @@ def start_clean_rollups(
     available_now: bool = True,
     interval: str = "5 minutes",
 ) -> StreamingQuery:
-    """Maintain current, clean, daily-energy and month-completeness tables under ``tables``.
+    """Maintain the current and clean readings and the day table under ``tables``.
+
+    ``read_clean``, ``read_daily_energy`` and ``read_month_completeness`` of
+    ``wattlens.plans.incremental`` read them.
 
     ``meters`` reads the meter registry; it is called for every batch, so meters may be
     registered while the stream runs, as long as that is before their first reading.
     """
-    paths = {name: f"{tables.rstrip('/')}/{name}" for name in ("current", "clean", "daily", "months")}
     writer = deliveries.writeStream.foreachBatch(
-        lambda batch, _epoch: refresh_clean_rollups(
-            spark, batch, meters(), paths["current"], paths["clean"], paths["daily"], paths["months"]
-        )
+        lambda batch, _epoch: merge_deliveries(spark, tables, batch, meters())
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
-def read_daily_table(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables.rstrip('/')}/daily").select("meter_id", "day", "kwh")
-
-
-def read_months_table(spark: SparkSession, tables: str) -> DataFrame:
-    return spark.read.parquet(f"{tables.rstrip('/')}/months").select("meter_id", "month", "readings", "days_of_data")
-
-
 def ingest_export_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame, tables: str) -> None:
     """Parse one batch of export lines into the ``readings`` and ``quarantine`` tables under ``tables``.
 
@@ -221,7 +90,9 @@ def ingest_export_batch(spark: SparkSession, batch: DataFrame, batch_id: int, fi
     lines = batch
     if path_exists(spark, waiting):
         lines = batch.unionByName(spark.read.schema(batch.schema).parquet(waiting))
-    readings, rejected = ingest_export_lines(lines.join(files, "file_id", "left_semi"), files)
+    # The lines are parsed once and stored; both tables are then read from there.
+    parsed = reuse_point(parse_lines(with_meter(lines.join(files, "file_id", "left_semi"), files)), "parsed-lines")
+    readings, rejected = split_parsed(parsed)
     unregistered = lines.join(files, "file_id", "left_anti")
     for name, rows in (("readings", readings), ("quarantine", rejected), ("waiting", unregistered)):
         rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
