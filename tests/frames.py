@@ -9,8 +9,8 @@ import pandas as pd
 
 
 def _norm(v):
-    """Plain Python value: NaN and None are missing, dates become midnight datetimes."""
-    if v is None or v is pd.NaT:
+    """Plain Python value: NaN, NA and None are missing, dates become midnight datetimes."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None

@@ -185,3 +185,28 @@ def test_gap_lengths_count_rows_of_each_run(spark):
     rows = series(1, [1.0, N, N, 2.0, N, 3.0, N, N, N])
     got = gapfill.gap_lengths(current_readings(readings_frame(spark, rows), keep_chunk=True))
     assert [r.gap_rows for r in got.orderBy("reading_ts").collect()] == [None, 2, 2, None, 1, None, 3, 3, 3]
+
+
+def test_runs_are_numbered_like_a_plain_loop(spark):
+    draw = random.Random(8)
+    rows, want = [], {}
+    for meter, step, stay in ((1, 7, 0.6), (2, 240, 0.9), (3, 700, 0.3)):
+        values = [draw.random() < 0.5]
+        while len(values) < 400:
+            values.append(values[-1] if draw.random() < stay else not values[-1])
+        minutes, now = [], 0
+        for _ in values:
+            now += step * draw.choice([1, 1, 1, 9])  # some times are absent, now and then whole days
+            minutes.append(now)
+        made = series(meter, [1.0 if v else None for v in values], minutes)
+        runs, start = 0, 0
+        for i, v in enumerate(values):
+            if i == 0 or v != values[i - 1]:
+                runs, start = runs + 1, i
+            end = next((k for k in range(i, len(values)) if values[k] != v), len(values))
+            want[meter, made[i]["reading_ts"]] = (runs, None if v else end - start)
+        rows += made
+    draw.shuffle(rows)
+    found = gapfill.label_runs(current_readings(readings_frame(spark, rows), keep_chunk=True)).collect()
+    assert len(found) == len(want)
+    assert {(r.meter_id, r.reading_ts): (r.gap_id, r.gap_rows) for r in found} == want

@@ -262,3 +262,26 @@ def gap_lengths(current: DataFrame, col: str = ACTIVE_POWER) -> DataFrame:
     return attached.withColumn("gap_rows", F.when(F.col(col).isNull(), run_length(col))).select(
         *current.columns, "gap_rows"
     )
+
+
+def label_runs(current: DataFrame, col: str = ACTIVE_POWER) -> DataFrame:
+    """Number each meter's alternating runs of present and missing ``col``: adds ``gap_id`` and ``gap_rows``.
+
+    ``gap_id`` counts runs of both kinds from 1, in time order. Runs are first numbered
+    within each day. Of a day only its number of runs matters to later ones, and whether
+    its last run goes on in the next day's first, so a small row per meter and day
+    carries the numbering on. ``gap_rows`` as in ``gap_lengths``.
+    """
+    within = Window.partitionBy("meter_id", CHUNK).orderBy("reading_ts")
+    missing = F.col(col).isNull()
+    starts = F.coalesce(F.lag(missing).over(within) != missing, F.lit(True)).cast("long")
+    numbered = gap_lengths(current, col).withColumn("_starts", starts).withColumn("_run", F.sum("_starts").over(within))
+    days = numbered.groupBy("meter_id", CHUNK).agg(
+        F.max("_run").alias("_runs"), F.min_by(missing, "reading_ts").alias("_first"), F.max_by(missing, "reading_ts").alias("_last")
+    )
+    by_day = Window.partitionBy("meter_id").orderBy(CHUNK)
+    goes_on = F.coalesce(F.lag("_last").over(by_day) == F.col("_first"), F.lit(False)).cast("long")
+    earlier = F.sum(F.col("_runs") - F.col("_joined")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    offsets = days.withColumn("_joined", goes_on).select("meter_id", CHUNK, (F.coalesce(earlier, F.lit(0)) - F.col("_joined")).alias("_before"))
+    labelled = numbered.join(offsets, ["meter_id", CHUNK]).withColumn("gap_id", F.col("_before") + F.col("_run"))
+    return labelled.select(*current.columns, "gap_id", "gap_rows")

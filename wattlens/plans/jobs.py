@@ -60,6 +60,11 @@ def missing_runs(spark: SparkSession, root: str) -> DataFrame:
     return gapfill.missing_runs(_current(spark, root, keep_chunk=True))
 
 
+def label_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every current reading with the number of its run of present or missing readings, and the length of missing ones."""
+    return gapfill.label_runs(_current(spark, root, keep_chunk=True)).select("meter_id", "reading_ts", "gap_id", "gap_rows")
+
+
 def time_weighted_interpolation(spark: SparkSession, root: str) -> DataFrame:
     """Each measure interpolated on its own within the first 15 rows of each missing run."""
     cur = _current(spark, root, keep_chunk=True)

@@ -21,6 +21,7 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "duplicate_audit": (),
     "sanity_check": (),
     "missing_runs": ("current_readings",),
+    "label_runs": ("current_readings",),
     "time_weighted_interpolation": ("current_readings",),
     "missing_value_profile": ("current_readings",),
     "daily_missing_readings": ("current_readings",),

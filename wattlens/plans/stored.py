@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattlens.functions import day_of, day_type, sum0
 from wattlens.operators import consumption, dashboards
+from wattlens.operators import load_duration as duration
 from wattlens.plans.clean import clean_meter_readings, read_clean_table, write_clean_table
 from wattlens.schema import ACTIVE_POWER, MEASURES
 from wattlens.sources.exports import ingest_export_lines
@@ -116,6 +117,12 @@ def clean_fleet_readings(spark: SparkSession, root: str) -> DataFrame:
     return read_clean_table(spark, path)
 
 
+def load_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch of every meter's month, and answer months, years and whole series from the sketches."""
+    clean = clean_meter_readings(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
+    return duration.load_duration(reuse_point(duration.monthly_sketches(clean), "load-sketches"))
+
+
 def absent_readings(spark: SparkSession, root: str) -> DataFrame:
     """Per meter, the stretches of due readings for which no row was delivered."""
     return find_absent(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
