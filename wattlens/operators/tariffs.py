@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlens.functions import hour_of, in_band, normalize_tariff_code, ratio, sum0, year_of
+from wattlens.functions import hour_of, in_band, normalize_tariff_code, ratio, rnd, sum0, year_of
 from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import CIRCUITS
 from wattlens.settings import DEFAULT_TARIFF, FALLBACK_TARIFF_CODE, SAVINGS_YEARS, SHIFT_PERCENTS, Tariff
@@ -126,16 +126,12 @@ def tou_after_load_shift(
 def meter_tariffs(meters: DataFrame, tariffs: DataFrame, fallback: str = FALLBACK_TARIFF_CODE) -> DataFrame:
     """Each meter's contracted tariff; missing or unknown codes use ``fallback``.
 
-    The catalogue is a handful of rows and is broadcast.
+    Spark broadcasts the catalogue while it is small.
     """
-    catalogue = F.broadcast(
-        tariffs.select(
-            "tariff_code", "peak_rate", "offpeak_rate", "flat_rate", "peak_start_hour", "peak_end_hour"
-        )
-    )
+    catalogue = tariffs.select("tariff_code", "peak_rate", "offpeak_rate", "flat_rate", "peak_start_hour", "peak_end_hour")
     known = catalogue.select(F.col("tariff_code").alias("_known"))
     wanted = meters.select("meter_id", normalize_tariff_code("tariff_code").alias("_code"))
-    resolved = wanted.join(F.broadcast(known), F.col("_code") == F.col("_known"), "left").select(
+    resolved = wanted.join(known, F.col("_code") == F.col("_known"), "left").select(
         "meter_id", F.coalesce("_known", F.lit(fallback)).alias("tariff_code")
     )
     return resolved.join(catalogue, "tariff_code", "inner")
@@ -244,3 +240,63 @@ def daily_band_energy(clean: DataFrame, tariff: Tariff = DEFAULT_TARIFF) -> Data
         _kwh_where(peak).alias("peak_kwh"),
         _kwh_where(~peak).alias("offpeak_kwh"),
     )
+
+
+def tariff_comparison(clean: DataFrame, meters: DataFrame, tariffs: DataFrame, share: float = 0.5) -> DataFrame:
+    """Every meter's bills under every tariff of the catalogue, and what the best of them saves.
+
+    ``shifted_bill_eur`` is the time-of-use bill after moving ``share`` of the
+    water-heater circuit's peak energy off-peak; where every hour is peak nothing can
+    move. ``saving_eur`` compares the best of a tariff's three bills with the better of
+    the two that the meter's own tariff (``is_own``) offers today. Readings are summed per
+    meter and hour of day first, and meet the tariffs by the hour.
+    """
+    use = clean.groupBy("meter_id", hour_of("reading_ts").alias("hour")).agg(
+        sum0("total_wh").alias("_wh"), sum0("sub_metering_3").alias("_s3")
+    )
+    hourly = tariffs.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    peak = in_band(F.col("hour"), F.col("peak_start_hour"), F.col("peak_end_hour"))
+    all_peak = (F.col("peak_start_hour") <= 0) & (F.col("peak_end_hour") >= 24)
+    rates = ["flat_rate", "peak_rate", "offpeak_rate"]
+    split = use.join(hourly.select("tariff_code", "hour", *rates, peak.alias("_peak"), all_peak.alias("_all_peak")), "hour")
+    priced = split.groupBy("meter_id", "tariff_code", "_all_peak", *rates).agg(
+        (F.sum("_wh") / 1000.0).alias("_kwh"),
+        (sum0(F.when(F.col("_peak"), F.col("_wh"))) / 1000.0).alias("_peak_kwh"),
+        (sum0(F.when(~F.col("_peak"), F.col("_wh"))) / 1000.0).alias("_offpeak_kwh"),
+        (sum0(F.when(F.col("_peak"), F.col("_s3"))) / 1000.0).alias("_movable_kwh"),
+    )
+    tou = F.col("_peak_kwh") * F.col("peak_rate") + F.col("_offpeak_kwh") * F.col("offpeak_rate")
+    moved = F.when(F.col("_all_peak"), 0.0).otherwise(share * F.col("_movable_kwh") * (F.col("peak_rate") - F.col("offpeak_rate")))
+    own = meter_tariffs(meters, tariffs).select("meter_id", F.col("tariff_code").alias("_own"))
+    bills = priced.join(own, "meter_id").select(
+        "meter_id",
+        "tariff_code",
+        (F.col("tariff_code") == F.col("_own")).alias("is_own"),
+        (F.col("_kwh") * F.col("flat_rate")).alias("flat_bill_eur"),
+        tou.alias("tou_bill_eur"),
+        (tou - moved).alias("shifted_bill_eur"),
+    )
+    today = F.max(F.when(F.col("is_own"), F.least("flat_bill_eur", "tou_bill_eur"))).over(Window.partitionBy("meter_id"))
+    saving = today - F.least("flat_bill_eur", "tou_bill_eur", "shifted_bill_eur")
+    return bills.withColumn("saving_eur", rnd(saving, 2) + 0.0)
+
+
+def revenue_statement(bills: DataFrame, regions: DataFrame) -> DataFrame:
+    """Energy and bills of ``fleet_tariff_bills`` per year, region and tariff, with subtotals and a grand total.
+
+    ``level`` names what a row adds up: ``tariff``, ``region``, ``year`` or ``total``. All
+    levels come from one aggregation. Meters without a region are a group of their own,
+    which only ``level`` tells from a subtotal. ``meters`` counts each meter once.
+    """
+    rows = bills.join(regions, "meter_id", "left")
+    sets = [["year", "region", "tariff_code"], ["year", "region"], ["year"], []]
+    columns = ["year", "region", "tariff_code"]
+    summed = rows.groupingSets([[F.col(c) for c in group] for group in sets], *columns).agg(
+        F.grouping_id().alias("_left_out"),
+        F.count_distinct("meter_id").alias("meters"),
+        *[F.sum(c).alias(c) for c in ("kwh", "flat_bill_eur", "tou_bill_eur")],
+    )
+    left_out = F.col("_left_out")
+    level = F.when(left_out == 0, "tariff").when(left_out == 1, "region").when(left_out == 3, "year").otherwise("total")
+    totals = summed.select(level.alias("level"), *columns, "meters", "kwh", "flat_bill_eur", "tou_bill_eur")
+    return totals.where(F.col("meters") > 0)

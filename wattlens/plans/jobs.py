@@ -16,7 +16,7 @@ from wattlens.operators import consumption, dashboards, gapfill, quality, readin
 from wattlens.plans.clean import clean_meter_readings as _clean_from
 from wattlens.plans.clean import write_clean_table
 from wattlens.schema import MEASURES
-from wattlens.sources.exports import ingest_export_lines
+from wattlens.sources.exports import ingest_export_lines, load_log
 from wattlens.sources.sinks import reuse_point, write_partitioned
 from wattlens.sources.tables import read_table
 
@@ -231,6 +231,16 @@ def fleet_tou_savings_top(spark: SparkSession, root: str) -> DataFrame:
     return tariffs.fleet_tou_savings_top(energy)
 
 
+def tariff_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every meter's bills under every tariff, to find the contract worth switching to."""
+    return tariffs.tariff_comparison(_clean(spark, root), _read(spark, root, "meters"), _read(spark, root, "tariffs"))
+
+
+def revenue_statement(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet's energy and bills per year, region and tariff, with subtotals and a grand total."""
+    return tariffs.revenue_statement(fleet_tariff_bills(spark, root), consumption.meter_regions(_read(spark, root, "meters")))
+
+
 def daily_band_energy(spark: SparkSession, root: str) -> DataFrame:
     """Per meter and day with rows, energy in the standard peak (06-22) and off-peak bands, unrounded."""
     return tariffs.daily_band_energy(_clean(spark, root))
@@ -394,3 +404,8 @@ def ingest_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """Export lines the ingest rejects, with the reason, for quarantine."""
     _, rejected = ingest_export_lines(_read(spark, root, "export_lines"), _read(spark, root, "export_files"))
     return rejected
+
+
+def export_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Store and return what each export file brought when it was loaded."""
+    return reuse_point(load_log(_read(spark, root, "export_lines"), _read(spark, root, "export_files")), "export-load-log")

@@ -51,6 +51,8 @@ DEPENDS: dict[str, tuple[str, ...]] = {
     "export_lines_parsed": (),
     "ingest_raw_exports": ("export_lines_parsed",),
     "ingest_rejected_lines": ("export_lines_parsed",),
+    "export_load_log": ("ingest_raw_exports", "ingest_rejected_lines"),
+    "revenue_statement": ("fleet_tariff_bills",),
 }
 
 
