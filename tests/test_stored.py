@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from wattlens.operators import consumption
 from wattlens.operators.calendar import fill_calendar
 from wattlens.plans import jobs, stored
+from wattlens.plans.clean import read_clean_table
 from wattlens.schema import MEASURES
 from wattlens.sources import sinks
 
@@ -111,3 +112,28 @@ def test_dashboard_tables_hold_the_single_datasets(spark):
     own = rows[(rows.dataset == "kpis") & (rows.measure == "total_kwh")].set_index("view_id").value.sort_index()
     assert own.index.equals(kpis.index)
     assert (own.fillna(-1) - kpis.fillna(-1)).abs().max() < 1e-6
+
+
+def test_reruns_replace_their_tables(spark, tmp_path):
+    root = data_dir("sf0.001")
+    for _ in range(2):
+        fleet = stored.clean_fleet_readings(spark, root, str(tmp_path / "fleet"))
+        feed = stored.export_to_readings_feed(spark, root)
+    keys = ["meter_id", "reading_ts"]
+    exported = feed.select(*keys).unionByName(jobs.current_readings(spark, root).select(*keys)).distinct()
+    assert fleet.count() == exported.count() == fleet.select(*keys).distinct().count()
+    assert feed.count() == feed.select(*keys, "received_at").distinct().count()
+    rejected = spark.read.parquet(str(tmp_path / "fleet" / "quarantine"))
+    assert rejected.count() == jobs.ingest_rejected_lines(spark, root).count()
+    # Meters without exports are cleaned as from the head-end feed alone.
+    own = jobs.clean_meter_readings(spark, root).join(feed.select("meter_id").distinct(), "meter_id", "left_anti")
+    assert own.exceptAll(fleet.select(*own.columns)).count() == 0
+
+
+def test_analyses_run_again_from_the_stored_table(spark, tmp_path):
+    root, place = data_dir("sf0.001"), str(tmp_path / "clean")
+    first = {tuple(r) for r in stored.clean_table_reader(spark, root, place).collect()}
+    assert first == {tuple(r) for r in stored.analyses(read_clean_table(spark, place)).collect()}
+    curve = {(r.meter_id, f"{r.hour:02d}", r.avg_active_kw) for r in jobs.hourly_load_curve(spark, root).collect()}
+    assert {(m, bucket, value) for m, name, bucket, value in first if name == "hourly_load_curve"} == curve
+    assert {name for _, name, _, _ in first} == {"hourly_load_curve", "day_type_average", "monthly_energy", "circuit_totals"}

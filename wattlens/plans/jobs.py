@@ -301,8 +301,18 @@ def fleet_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_summary(daily, keys=("meter_id",))
 
 
-def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> None:
-    """Store the summary, daily and hourly tables of every report request under ``out``.
+def _write_by_month(spark: SparkSession, tables: dict[str, DataFrame], out: str, key: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Write tables with a ``month`` column under ``out``, and return them as stored."""
+    stored = {}
+    for name, df in tables.items():
+        path = f"{out.rstrip('/')}/{name}"
+        write_partitioned(df, path, partition_by=("month",), cluster_by=("month", key), fmt=fmt)
+        stored[name] = spark.read.schema(df.schema).option("header", True).format(fmt).load(path).select(*df.columns)
+    return stored
+
+
+def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Store the summary, daily and hourly tables of every report request under ``out``, and return them.
 
     Each table is partitioned by month and written with dynamic partition
     overwrite, so re-running a month replaces just that month. Requests that
@@ -316,12 +326,11 @@ def write_monthly_reports(spark: SparkSession, root: str, out: str, fmt: str = "
         "daily": reports.daily_with_totals(daily).join(resolved.select("request_id", "month"), "request_id"),
         "hourly": hourly,
     }
-    for name, df in tables.items():
-        write_partitioned(df, f"{out.rstrip('/')}/{name}", partition_by=("month",), cluster_by=("month", "request_id"), fmt=fmt)
+    return _write_by_month(spark, tables, out, "request_id", fmt)
 
 
-def write_fleet_reports(spark: SparkSession, root: str, out: str) -> None:
-    """Store the summary, daily and hourly tables of every meter's latest complete month."""
+def write_fleet_reports(spark: SparkSession, root: str, out: str) -> dict[str, DataFrame]:
+    """Store the summary, daily and hourly tables of every meter's latest complete month, and return them."""
     rollup = _rollup(spark, root, consumption.REPORT_SUMS)
     latest = reports.latest_complete_from_rollup(rollup, _read(spark, root, "meters"))
     implicit = latest.select(
@@ -336,8 +345,7 @@ def write_fleet_reports(spark: SparkSession, root: str, out: str) -> None:
         "daily": reports.daily_with_totals(daily).join(months, "request_id").withColumnRenamed("request_id", "meter_id"),
         "hourly": reports.report_hourly(rollup, resolved).join(months, "request_id").withColumnRenamed("request_id", "meter_id"),
     }
-    for name, df in tables.items():
-        write_partitioned(df, f"{out.rstrip('/')}/{name}", partition_by=("month",), cluster_by=("month", "meter_id"))
+    return _write_by_month(spark, tables, out, "meter_id")
 
 
 def write_quality_log(spark: SparkSession, root: str, out: str) -> None:
@@ -407,5 +415,5 @@ def ingest_rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_load_log(spark: SparkSession, root: str) -> DataFrame:
-    """Store and return what each export file brought when it was loaded."""
-    return reuse_point(load_log(_read(spark, root, "export_lines"), _read(spark, root, "export_files")), "export-load-log")
+    """What each export file brought when it was loaded."""
+    return load_log(_read(spark, root, "export_lines"), _read(spark, root, "export_files"))

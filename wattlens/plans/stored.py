@@ -1,7 +1,8 @@
 """Jobs that store tables and answer from them, so that the feed is cleaned once.
 
-Each writes its tables to a new folder that the session's machines share and
-returns its result from there.
+Each stores its tables under ``folder`` and returns its result from there. Without
+``folder`` they go to the place that ``wattlens.sources.sinks.table_folder`` names, which is
+the same in every run, so a rerun replaces them.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from wattlens.functions import day_of, day_type, sum0
 from wattlens.operators import consumption, dashboards
 from wattlens.operators import load_duration as duration
+from wattlens.plans import jobs
 from wattlens.plans.clean import clean_meter_readings, read_clean_table, write_clean_table
 from wattlens.schema import ACTIVE_POWER, MEASURES
 from wattlens.sources.exports import ingest_export_lines
-from wattlens.sources.sinks import reuse_point, shared_folder
+from wattlens.sources.sinks import reuse_point, table_folder
 from wattlens.sources.tables import read_table
 
 FEED_KEY = ["meter_id", "reading_ts", "received_at"]
@@ -29,11 +31,57 @@ def _melt(df: DataFrame, keys: list[Column], values: list[str]) -> DataFrame:
     return df.select(*keys, F.inline(pairs))
 
 
-def clean_table_reader(spark: SparkSession, root: str) -> DataFrame:
-    """Store the clean table by month, then run load curve, day types, months and circuits on it."""
-    path = shared_folder(spark, "clean")
-    write_clean_table(clean_meter_readings(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters")), path)
-    return analyses(read_clean_table(spark, path))
+def _keep(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``df`` and read it from there."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def clean_table(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the clean readings by month."""
+    path = folder or table_folder(spark, root, "clean")
+    jobs.build_clean_table(spark, root, path)
+    return read_clean_table(spark, path)
+
+
+def clean_table_reader(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the clean readings by month, then run load curve, day types, months and circuits on them.
+
+    To run the analyses again without cleaning the feed, give the stored table to ``analyses``.
+    """
+    return analyses(clean_table(spark, root, folder))
+
+
+def annual_bills(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the annual bills of every meter."""
+    return _keep(jobs.annual_bills(spark, root), folder or table_folder(spark, root, "annual-bills"))
+
+
+def quality_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the data-quality log of every meter."""
+    return _keep(jobs.quality_log(spark, root), folder or table_folder(spark, root, "quality-log"))
+
+
+def export_load_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store what each export file brought when it was loaded."""
+    return _keep(jobs.export_load_log(spark, root), folder or table_folder(spark, root, "export-load-log"))
+
+
+def ingest_raw_exports(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the readings of raw exports, and beside them the lines that do not parse."""
+    path = folder or table_folder(spark, root, "exports")
+    _keep(jobs.ingest_rejected_lines(spark, root), f"{path}/quarantine")
+    return _keep(jobs.ingest_raw_exports(spark, root), f"{path}/readings")
+
+
+def monthly_report(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store summary, daily and hourly tables of every report request under their month; returns the summary."""
+    return jobs.write_monthly_reports(spark, root, folder or table_folder(spark, root, "reports"))["summary"]
+
+
+def fleet_monthly_summary(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the same tables for every meter's latest complete month; returns the summary."""
+    return jobs.write_fleet_reports(spark, root, folder or table_folder(spark, root, "fleet-reports"))["summary"]
 
 
 def analyses(clean: DataFrame) -> DataFrame:
@@ -94,14 +142,14 @@ def export_deliveries(readings: DataFrame, files: DataFrame) -> DataFrame:
     return dated.groupBy(*FEED_KEY).agg(last).select("meter_id", "reading_ts", "_row.*", "received_at")
 
 
-def export_to_readings_feed(spark: SparkSession, root: str) -> DataFrame:
+def export_to_readings_feed(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Write the deliveries that raw exports hold, once each, and return them."""
     files = read_table(spark, root, "export_files")
     readings, _ = ingest_export_lines(read_table(spark, root, "export_lines"), files)
-    return reuse_point(export_deliveries(readings, files), "export-deliveries")
+    return _keep(export_deliveries(readings, files), folder or table_folder(spark, root, "export-deliveries"))
 
 
-def clean_fleet_readings(spark: SparkSession, root: str) -> DataFrame:
+def clean_fleet_readings(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Clean head-end deliveries and raw exports together into one table by month.
 
     Export lines that do not parse are stored beside it. A delivery that both
@@ -109,18 +157,19 @@ def clean_fleet_readings(spark: SparkSession, root: str) -> DataFrame:
     """
     files = read_table(spark, root, "export_files")
     readings, rejected = ingest_export_lines(read_table(spark, root, "export_lines"), files)
-    rejected.write.parquet(shared_folder(spark, "export-quarantine"))
+    place = folder or table_folder(spark, root, "clean-fleet")
+    _keep(rejected, f"{place}/quarantine")
     feed = read_table(spark, root, "meter_readings")
     exported = export_deliveries(readings, files).join(feed.select(*FEED_KEY), FEED_KEY, "left_anti")
-    path = shared_folder(spark, "clean-fleet")
+    path = f"{place}/readings"
     write_clean_table(clean_meter_readings(feed.unionByName(exported), read_table(spark, root, "meters")), path)
     return read_clean_table(spark, path)
 
 
-def load_duration(spark: SparkSession, root: str) -> DataFrame:
+def load_duration(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Store a sketch of every meter's month, and answer months, years and whole series from the sketches."""
     clean = clean_meter_readings(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
-    return duration.load_duration(reuse_point(duration.monthly_sketches(clean), "load-sketches"))
+    return duration.load_duration(_keep(duration.monthly_sketches(clean), folder or table_folder(spark, root, "load-sketches")))
 
 
 def absent_readings(spark: SparkSession, root: str) -> DataFrame:

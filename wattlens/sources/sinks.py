@@ -7,6 +7,7 @@ copy until they are done.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -193,10 +194,22 @@ def upsert_partitioned(
     replace_partitions(spark, merged, path, partition_by, cluster_by=cluster_by, sort_within=sort_within)
 
 
+def _shared_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or the warehouse where that is unset; on a cluster it must lie on shared storage."""
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under ``spark.checkpoint.dir``, or under the warehouse where that is unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new folder name that all machines of the session share."""
+    return f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def table_folder(spark: SparkSession, source: str, name: str) -> str:
+    """Where jobs keep the table ``name`` made from the tables in ``source``, unless told otherwise.
+
+    The same for every run, so that a rerun replaces its table and others can read it.
+    """
+    return f"{_shared_root(spark)}/tables/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}/{name}"
 
 
 def reuse_point(df: DataFrame, purpose: str = "reuse") -> DataFrame:
