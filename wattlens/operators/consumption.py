@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.functions import day_of, day_type, hour_of, is_weekend, normalize_region, ratio, sum0
+from wattlens.functions import day_of, day_type, hour_of, is_weekend, month_key, normalize_region, ratio, sum0
 from wattlens.functions.exact import KW_UNITS, WH_UNITS, exact_sum, exact_total, rounded_mean, rounded_total
 from wattlens.operators.calendar import fill_calendar
 from wattlens.schema import ACTIVE_POWER, CIRCUITS
-
+from wattlens.sources.sinks import reuse_point
 
 
 def _ap():
@@ -203,3 +203,27 @@ def region_monthly_energy(clean: DataFrame, meters: DataFrame) -> DataFrame:
         .groupBy("region", "month")
         .agg((F.sum("_wh") / 1000.0).alias("kwh"), F.count(F.lit(1)).alias("meters"))
     )
+
+
+def region_peak_demand(clean: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per region and month, the hour in which its meters together draw the most, and how far their own peaks coincide.
+
+    A meter's demand is its mean power in an hour of a date. ``own_peaks_kw`` adds up each
+    meter's greatest demand of the month, and ``coincidence`` is the common peak's share
+    of it (null where that is 0). Of equal peaks, within 1e-9 kW, the earliest counts.
+    """
+    hourly = clean.groupBy("meter_id", day_of("reading_ts").alias("day"), hour_of("reading_ts").alias("hour")).agg(F.avg(ACTIVE_POWER).alias("kw"))
+    demand = hourly.where("kw IS NOT NULL").withColumn("month", month_key("day")).join(meter_regions(meters), "meter_id", "left")
+    demand = reuse_point(demand, "hourly-demand")
+    own = demand.groupBy("region", "month", "meter_id").agg(F.max("kw").alias("kw"))
+    peaks = own.groupBy("region", "month").agg(F.sum("kw").alias("own_peaks_kw"))
+    load = demand.groupBy("region", "month", "day", "hour").agg(F.sum("kw").alias("load"), F.count(F.lit(1)).alias("meters"))
+    greatest = load.groupBy("region", "month").agg(F.max("load").alias("peak_kw")).withColumnsRenamed({"region": "_region", "month": "_month"})
+    same = F.col("region").eqNullSafe(F.col("_region")) & (F.col("month") == F.col("_month"))
+    at_peak = load.join(greatest, same).where(F.col("load") >= F.col("peak_kw") - 1e-9)
+    first = at_peak.groupBy("_region", "_month", "peak_kw").agg(F.min(F.struct("day", "hour", "meters")).alias("at"))
+    start = F.col("at.day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("at.hour"))
+    return first.join(peaks, same).select(
+        "region", "month", start.alias("peak_hour"), "peak_kw", F.col("at.meters").alias("meters"), "own_peaks_kw",
+        ratio("peak_kw", "own_peaks_kw").alias("coincidence"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions import day_of, day_type, sum0
-from wattlens.operators import consumption, dashboards
+from wattlens.operators import consumption, dashboards, forecast, segments
 from wattlens.operators import load_duration as duration
 from wattlens.plans import jobs
 from wattlens.plans.clean import clean_meter_readings, read_clean_table, write_clean_table
@@ -172,6 +172,26 @@ def load_duration(spark: SparkSession, root: str, folder: str | None = None) ->
     return duration.load_duration(_keep(duration.monthly_sketches(clean), folder or table_folder(spark, root, "load-sketches")))
 
 
+def region_peak_demand(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Peak hours of every region and month over the readings of the whole fleet, exports included."""
+    return consumption.region_peak_demand(clean_fleet_readings(spark, root, folder), read_table(spark, root, "meters"))
+
+
+def next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected daily energy of every meter in the week after its last reading."""
+    meters = read_table(spark, root, "meters")
+    return forecast.next_week_forecast(clean_meter_readings(read_table(spark, root, "meter_readings"), meters), meters)
+
+
+def load_profile_segments(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Group all meters into four daily load shapes; the mean shapes are stored as ``segment``, ``hour``, ``share``."""
+    clean = clean_meter_readings(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
+    found, centres = segments.segment_meters(reuse_point(segments.load_shapes(clean), "load-shapes"))
+    rows = [(i + 1, hour, float(share)) for i, centre in enumerate(centres) for hour, share in enumerate(centre)]
+    _keep(spark.createDataFrame(rows, "segment int, hour int, share double"), folder or table_folder(spark, root, "segment-profiles"))
+    return found
+
+
 def absent_readings(spark: SparkSession, root: str) -> DataFrame:
     """Per meter, the stretches of due readings for which no row was delivered."""
     return find_absent(read_table(spark, root, "meter_readings"), read_table(spark, root, "meters"))
