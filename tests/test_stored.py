@@ -39,6 +39,17 @@ def test_calendar_fills_gaps_in_one_pass(spark):
     ]
 
 
+def test_an_absurd_reading_does_not_stop_the_others(spark):
+    rows = [(1, "2008-01-01 00:00:00", 1e13), (2, "2008-01-01 00:00:00", 0.0005), (2, "2008-01-01 00:30:00", 0.0025), (3, "2008-01-01 00:00:00", None)]
+    clean = spark.createDataFrame(rows, "meter_id long, t string, global_active_power double").selectExpr(
+        "*", "CAST(t AS timestamp_ntz) AS reading_ts", "global_active_power * 500 AS total_wh", "'2008-01' AS month"
+    )
+    curve = {r.meter_id: r.avg_active_kw for r in consumption.hourly_load_curve(clean).collect()}
+    assert curve == {1: 1e13, 2: 0.002, 3: None}  # 0.0015 rounds to the even neighbour
+    energy = {r.meter_id: r.total_kwh for r in consumption.monthly_energy(clean).collect()}
+    assert energy == {1: 5e12, 2: 0.0, 3: None}
+
+
 @pytest.mark.parametrize("job", [jobs.daily_energy, jobs.month_completeness, jobs.annual_bills, jobs.meter_peak_day])
 def test_calendars_do_not_clean_the_feed_again(spark, job):
     def scans(query):

@@ -6,7 +6,7 @@ either side of it. Values are scaled to integer units (microkilowatt-seconds,
 nano-kilowatts) and summed as integers, which is exact and order-independent;
 the rounded result is then an exact half-to-even division.
 
-Integer sums run as 64-bit longs inside bounded groups (an hour or a day of
+Usual values are summed as 64-bit longs inside bounded groups (an hour or a day of
 one meter: at most 86,400 readings, far from overflow); totals over longer
 spans add those day sums as decimals (``exact_total``).
 """
@@ -23,15 +23,21 @@ WH_UNITS = 3_600_000
 KW_UNITS = 10**9  # nano-kilowatts per kW
 
 
-def units(c: Column | str, per_unit: int) -> Column:
-    """The value in integer units, as a long; NULL stays NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.rint(col * F.lit(float(per_unit))).cast("long")
+#: Values below this many units are added as longs: even a day of one-second readings then stays in range.
+_USUAL = 1e14
 
 
 def exact_sum(c: Column | str, per_unit: int) -> Column:
-    """Exact sum in integer units over a bounded group (a long aggregate, NULL when no value)."""
-    return F.sum(units(c, per_unit))
+    """Exact sum in integer units over a bounded group, as a decimal; NULL when there is no value.
+
+    Values far beyond any meter's range are added as decimals, so that one absurd
+    reading does not stop a job.
+    """
+    scaled = F.rint((F.col(c) if isinstance(c, str) else c) * F.lit(float(per_unit)))
+    usual = F.abs(scaled) < _USUAL
+    common = F.sum(F.when(usual, scaled.cast("long"))).cast("decimal(38,0)")
+    rare = F.sum(F.when(~usual, scaled.try_cast("decimal(38,0)")))
+    return F.coalesce(common + rare, common, rare)
 
 
 def exact_total(partial_sums: Column | str) -> Column:
