@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, make_words
 from wattlens.llm import near_duplicates
 from wattlens.llm.near_duplicates import group_near_duplicates
@@ -66,3 +67,19 @@ def test_repeated_rows_and_an_empty_table(spark):
     rows = group_near_duplicates(docs.unionByName(docs)).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(0, 0), (0, 0), (1, 1), (1, 1)]
     assert group_near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_tables_hold_nearly_all_pairs_at_the_threshold():
+    """Of made-up pairs with similarity 0.8, nearly all share a key of each collection, and so a table."""
+    draw = np.random.default_rng(2)
+    missed = 0
+    for _ in range(20):
+        sets = []
+        for _ in range(100):
+            shared, own, other = np.split(draw.integers(0, 1 << 63, 400, dtype=np.uint64) * np.uint64(2), [320, 360])
+            sets += [np.append(shared, own), np.append(shared, other)]
+        keys = near_duplicates._short_keys(sets)
+        same = keys[0::2] == keys[1::2]
+        bands = near_duplicates.BANDS
+        missed += (~(same[:, :bands].any(axis=1) & same[:, bands:].any(axis=1))).sum()
+    assert missed <= 4

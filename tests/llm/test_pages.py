@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 
-from wattlens.llm import warc
+from pyspark.sql import functions as F
+
+from wattlens.llm import url_rules, warc
 from wattlens.llm.url_rules import judge_urls
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -54,6 +56,14 @@ def test_verdicts_equal_reading_each_url(spark):
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
 
 
+def test_the_second_hash_is_not_made_from_the_first(spark):
+    keys = spark.range(1000).selectExpr("CAST(id AS string) AS key")
+    rows = keys.select(*url_rules._two_hashes("key"), F.xxhash64("key", F.lit(1)).alias("continued")).toPandas()
+    assert rows.h1.nunique() == rows.h2.nunique() == 1000
+    # Continuing from the first hash would give keys that collide there the same second one.
+    assert not set(rows.h2) & set(rows.continued)
+
+
 def digest(text):
     return base64.b32encode(hashlib.sha1((text or "").encode()).digest()).decode()
 
@@ -89,3 +99,25 @@ def test_an_empty_archive(spark, tmp_path):
     path = str(tmp_path / "archive")
     warc.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), path, "2024-01-01T00:00:00Z")
     assert warc.read_archive(spark, path).count() == 0
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    # A made-up archive in version 1.1, with a record about itself, a page, and a revisit of it.
+    page = "HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n<p>WARC/1.1\r\n</p>"
+    about = "software: made up\r\n\r\nformat: WARC File Format 1.1\r\n"
+    records = [("warcinfo", "application/warc-fields", about), ("response", "application/http; msgtype=response", page), ("revisit", "application/http", "HTTP/1.1 200 OK\r\n\r\n")]
+    text = "".join(
+        f"WARC/1.1\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Length: {len(block)}\r\nWARC-Type: {kind}\r\nContent-Type: {form}\r\n\r\n{block}\r\n\r\n"
+        for kind, form, block in records
+    )
+    (tmp_path / "other.warc").write_bytes(text.encode())
+    rows = {r.record_type: r.payload for r in warc.read_archive(spark, str(tmp_path)).collect()}
+    assert rows == {"warcinfo": about.encode(), "response": b"<p>WARC/1.1\r\n</p>", "revisit": None}
+
+
+def test_revisits_name_their_profile(spark, tmp_path):
+    path = str(tmp_path / "archive")
+    pages = spark.createDataFrame([(1, "a", "same"), (2, "b", "same")], "page_id long, url string, html string")
+    warc.write_archive(pages, path, "2024-01-01T00:00:00Z")
+    text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+    assert text.count("WARC-Profile: http://netpreserve.org/warc/1.0/revisit/identical-payload-digest\r\n") == 1

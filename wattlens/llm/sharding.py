@@ -48,7 +48,8 @@ def number_in_shards(rows: DataFrame) -> DataFrame:
     """Add ``slot``: numbers from 0 without gaps within each ``shard``, however many rows it holds.
 
     Each task counts its own rows, which are stored; then only task totals are put
-    in order. Repeated rows get slots of their own.
+    in order. Repeated rows get slots of their own. ``shard`` must not be null, as
+    ``shard_of`` never is; other columns may have any name, and a column ``slot`` is replaced.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,15 +64,17 @@ def number_in_shards(rows: DataFrame) -> DataFrame:
                 [*batch.schema.names, "block", "place"],
             )
 
-    fields = [*rows.schema.fields, T.StructField("block", T.IntegerType()), T.StructField("place", T.LongType())]
-    counted = store(rows.mapInArrow(count, T.StructType(fields)).withColumn("one", F.lit(1)), "shard-slots")
-    return (
-        counted.join(block_offsets(counted, "one", ["shard"]), ["shard", "block"])
-        .withColumn("slot", F.col("place") + F.col("block_offset"))
-        .select(*rows.columns, "slot")
-    )
+    # The row travels as one column, so its names cannot clash with those added here.
+    whole = rows.select("shard", F.struct(*[c for c in rows.columns if c.lower() != "slot"]).alias("row"))
+    fields = [*whole.schema.fields, T.StructField("block", T.IntegerType()), T.StructField("place", T.LongType())]
+    counted = store(whole.mapInArrow(count, T.StructType(fields)).withColumn("one", F.lit(1)), "shard-slots")
+    slot = F.col("place") + F.col("block_offset")
+    return counted.join(block_offsets(counted, "one", ["shard"]), ["shard", "block"]).select("row.*", slot.alias("slot"))
 
 
 def write_shards(docs: DataFrame, key: str, shards: int, path: str) -> None:
-    """Write whole rows to new Parquet folders ``shard=0`` and so on under ``path``, by the hash of ``key``."""
+    """Write whole rows to new Parquet folders ``shard=0`` and so on under ``path``, by the hash of ``key``.
+
+    Rows with a null key share one shard. A column ``shard`` is replaced.
+    """
     docs.withColumn("shard", shard_of(F.col(key), shards)).write.partitionBy("shard").parquet(path)

@@ -122,6 +122,14 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     return cascade
 
 
+def _two_hashes(key: Column | str) -> list[Column]:
+    """Two independent hashes of a key, ``h1`` and ``h2``.
+
+    A hash of several values goes through them in turn, so what makes the second differ comes first.
+    """
+    return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")]
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages`` (``url``).
 
@@ -135,7 +143,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     bounds = rules.select(F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()
     parts = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     keys = _keys(F.col("host"), F.col("path"), bounds[0] or 1, sorted(bounds[1]))
-    hashes = [F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2")]
+    hashes = _two_hashes("key")
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     universe = store(parts.select(F.explode(keys).alias("key")).distinct().select(*hashes), "url-keys")
     cascades = {}
@@ -161,7 +169,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
                 [*rest.columns, place, pa.array(verdict)], [*rest.schema.names, "_place", "verdict"]
             )
 
-    hashed = F.transform(keys, lambda k: F.struct(F.xxhash64(k).alias("h1"), F.xxhash64(k, F.lit(1)).alias("h2")))
+    hashed = F.transform(keys, lambda k: F.struct(*_two_hashes(k)))
     given = parts.drop("verdict", "rule", "_keys", "_place")
     fields = [*given.schema.fields, T.StructField("_place", T.IntegerType()), T.StructField("verdict", T.StringType())]
     judged = given.withColumn("_keys", hashed).mapInArrow(judge, T.StructType(fields))

@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from wattlens.llm.storage import store
 
-MAGIC = "WARC/1.0\r\n"
+#: How the version line of every record starts, in versions 1.0 and 1.1.
+MAGIC = "WARC/1."
 _END = "\r\n\r\n"
-_HEAD = re.compile(rb"(?s)((?:[^\r\n:]+:[^\r\n]*\r\n)+)\r\n")
+#: What the standard calls a revisit record that repeats an earlier payload.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+_HEAD = re.compile(rb"(?s)[01]\r\n((?:[^\r\n:]+:[^\r\n]*\r\n)+)\r\n")
 _FIELD = re.compile(rb"([^\r\n:]+):[ \t]*([^\r\n]*)\r\n")
 _FIELDS = "record_id string, record_type string, refers_to string, url string, digest string, payload binary, payload_bytes long"
 
@@ -56,7 +59,7 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str, revisit_bytes: i
     )
     block = F.concat(head, F.when(revisit, "").otherwise(F.col("html")))
     record = F.concat(
-        F.lit(f"{MAGIC}WARC-Type: "),
+        F.lit(f"{MAGIC}0\r\nWARC-Type: "),
         F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"),
         F.coalesce(F.col("page_id").cast("string"), F.lit("")),
@@ -64,7 +67,7 @@ def write_archive(pages: DataFrame, path: str, crawled_at: str, revisit_bytes: i
         link,
         F.lit("\r\nWARC-Payload-Digest: sha1:"),
         F.col("digest"),
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("first_id"), F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {_SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), F.col("first_id"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block),
         F.lit(_END),
@@ -145,7 +148,9 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not found:
                 continue
             fields, start, length = found
-            head, _, payload = raw[start : start + length].partition(_END.encode())
+            head, payload = b"", raw[start : start + length]
+            if fields.get("content-type", "").lower().startswith("application/http"):
+                head, _, payload = payload.partition(_END.encode())
             sizes = dict(_FIELD.findall(head + b"\r\n"))
             revisit = fields["warc-type"] == "revisit"
             rows.append(
@@ -166,9 +171,10 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The HTTP records of uncompressed WARC files under ``path``, read in splits.
+    """The records of uncompressed WARC files (versions 1.0 and 1.1) under ``path``, read in splits.
 
-    Returns ``record_id``, ``record_type``, ``refers_to``, ``url``, ``digest``,
+    The payload of an HTTP record is what follows the HTTP headers; that of any other, such
+    as ``warcinfo``, is its whole block. Returns ``record_id``, ``record_type``, ``refers_to``, ``url``, ``digest``,
     ``payload`` (null for revisits) and ``payload_bytes`` (of the full payload).
     """
     pieces = _segments(spark, path)
