@@ -2,7 +2,8 @@
 
 Each stores its tables under ``folder`` and returns its result from there. Without
 ``folder`` they go to the place that ``wattlens.sources.sinks.table_folder`` names, which is
-the same in every run, so a rerun replaces them.
+the same in every run, so a rerun replaces them. Each job has a place of its own: no job
+replaces a table while another reads it.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def clean_table_reader(spark: SparkSession, root: str, folder: str | None = None
 
     To run the analyses again without cleaning the feed, give the stored table to ``analyses``.
     """
-    return analyses(clean_table(spark, root, folder))
+    return analyses(clean_table(spark, root, folder or table_folder(spark, root, "clean-analyses")))
 
 
 def annual_bills(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -174,7 +175,8 @@ def load_duration(spark: SparkSession, root: str, folder: str | None = None) ->
 
 def region_peak_demand(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Peak hours of every region and month over the readings of the whole fleet, exports included."""
-    return consumption.region_peak_demand(clean_fleet_readings(spark, root, folder), read_table(spark, root, "meters"))
+    fleet = clean_fleet_readings(spark, root, folder or table_folder(spark, root, "fleet-demand"))
+    return consumption.region_peak_demand(fleet, read_table(spark, root, "meters"))
 
 
 def next_week_forecast(spark: SparkSession, root: str) -> DataFrame:
