@@ -7,9 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from tests.llm.texts import ODD_TEXTS, make_words
 
-from wattlens.llm.perplexity_rules import FEATURES, SYMBOLS, judge_documents, kneser_ney
+from wattlens.llm.perplexity_rules import FEATURES, count_four_grams, four_grams, judge_documents, kneser_ney
 
 SCHEMA = "doc_id long, text string, lang string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -49,15 +50,56 @@ def test_counts_equal_a_plain_reading(spark):
         assert not (found[i].base_failed and found[i].kept)
 
 
-def test_probabilities_follow_each_context():
-    draw = np.random.default_rng(1)
-    counts = np.zeros(SYMBOLS**4)
-    np.add.at(counts, draw.integers(0, SYMBOLS**4, 5000) // 7 * 7, 1)
-    probability, weights, shorter = kneser_ney(counts)
-    assert np.allclose(probability.reshape(-1, SYMBOLS).sum(axis=1), 1)
-    assert np.allclose(shorter.reshape(-1, SYMBOLS).sum(axis=1), 1)
-    unseen = np.flatnonzero(counts == 0)[:1000]
-    assert np.allclose(probability[unseen], weights[unseen // SYMBOLS] * shorter[unseen % SYMBOLS**3])
+def plain_kneser_ney(counts: Counter) -> dict[str, float]:
+    """Probability of each n-gram's last character after the others, n-grams given as strings of equal length."""
+    seen = [max(sum(n == k for n in counts.values()), 1) for k in (1, 2, 3, 4)]
+    share = seen[0] / (seen[0] + 2 * seen[1])
+    discounts = [0, *(min(max(n - (n + 1) * share * seen[n] / seen[n - 1], 0.1), n - 0.1) for n in (1, 2, 3))]
+    total, left = Counter(), Counter()
+    for gram, n in counts.items():
+        total[gram[:-1]] += n
+        left[gram[:-1]] += discounts[min(n, 3)]
+    if all(len(gram) == 1 for gram in counts):
+        below = dict.fromkeys(counts, 1 / len(counts))
+    else:
+        shorter = plain_kneser_ney(Counter(gram[1:] for gram in counts))
+        below = {gram: shorter[gram[1:]] for gram in counts}
+    found = {g: (n - discounts[min(n, 3)] + left[g[:-1]] * below[g]) / total[g[:-1]] for g, n in counts.items()}
+    for context in {gram[:-1] for gram in counts}:  # with what is left for characters not seen there, all add up to one
+        own = [gram for gram in counts if gram[:-1] == context]
+        unseen = 1 - sum(below[gram] for gram in own)
+        assert np.isclose(sum(found[gram] for gram in own) + left[context] / total[context] * unseen, 1)
+    return found
+
+
+def test_probabilities_follow_each_context(spark):
+    draw = random.Random(1)
+    # Letters of several scripts, accents and capitals: each is a character of its own.
+    texts = ["".join(draw.choices("abAéжщ中国ß漢 9", range(12, 0, -1), k=300)) for _ in range(20)]
+    counts = Counter()
+    for text in texts:
+        line = "\0" * 3 + re.sub(r"\s+", "\0", text.lstrip())
+        counts.update(line[i : i + 4] for i in range(len(line) - 3))
+    rows = kneser_ney(count_four_grams(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA))).collect()
+    found = {"".join(chr((r.gram >> shift) & 0xFFFF) for shift in (48, 32, 16, 0)): r for r in rows}
+    want = plain_kneser_ney(counts)
+    assert {gram: r.n for gram, r in found.items()} == counts
+    assert all(np.isclose(found[gram].probability, p) for gram, p in want.items())
+
+
+def test_letters_of_every_script_differ():
+    grams, starts = four_grams(pa.array(["ж", "щ", "中", "国", "e", "é", "E", "😀", "😁", None, " \n"]))
+    assert list(np.diff(starts)) == [1] * 7 + [2, 2, 0, 0]
+    assert len(set(grams[starts[1:10] - 1])) == 9
+
+
+def test_rare_four_grams_count_the_same_when_workers_do_not_hold_them(spark):
+    rows = [(i, made_up(i, "abcdefghij", 30 + i), "ab" if i % 3 else None) for i in range(40)] + [(99, None, "xx")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole, parts, none = (judge_documents(docs, most_shared=n).orderBy("doc_id").toPandas() for n in (10**6, 300, 0))
+    for other in (parts, none):
+        assert np.allclose(whole.perplexity.astype(float), other.perplexity.astype(float), rtol=1e-5, equal_nan=True)
+        assert (whole.kept == other.kept).all()
 
 
 def test_noise_and_other_languages_leave_the_band(spark):
