@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents
 from wattlens.llm import jobs
-from wattlens.llm.language_id import fit_languages, identify_language
+from wattlens.llm.language_id import fit_languages, identify_language, trigrams
 from wattlens.llm.quality import fit_quality, score_quality
 
 
@@ -40,6 +41,13 @@ def test_foreign_texts_and_noise_are_rejected(spark, corpus):
         assert 0 <= row.score <= 1
 
 
+def test_every_text_is_learned_from(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 100 = 7, concat('q', repeat(chr(97 + id / 100 % 26), 3)), 'plain words') AS text", "'xx' AS lang")
+    models = fit_languages(rows)
+    grams, _ = trigrams(pa.array(["q" + 3 * chr(97 + i) for i in range(26)]))
+    assert models.orders[2].find(grams)[1].all()
+
+
 def test_languages_without_examples(spark):
     assert fit_languages(spark.createDataFrame([], DOCUMENTS)) is None
     docs = documents(spark, ["word"])

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattlens.llm.storage import store
 from wattlens.llm.text_columns import add_text_columns
 from wattlens.llm.words import slices, text_bytes
 
@@ -219,17 +218,13 @@ def _build(counted: pa.Table) -> LanguageModels:
     return LanguageModels(languages, orders, backoffs, unseen)
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> LanguageModels | None:
-    """Learn every language in ``labelled`` (``text``, ``lang``); rows without either are ignored.
+def fit_languages(labelled: DataFrame) -> LanguageModels | None:
+    """Learn every language in ``labelled`` (``text``, ``lang``) from all its texts; rows without either are ignored.
 
-    About ``texts_per_language`` whole texts of each language, drawn at random, are
-    used; a character model needs no more. Returns None if there is nothing to learn.
+    Spark counts the n-grams; the models then grow with the number of different ones,
+    not with the texts. Returns None if there is nothing to learn.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    # Stored, so that Spark knows its size and need not shuffle the texts to draw them.
-    sizes = store(rows.groupBy("lang").count(), "language-sizes")
-    share = F.lit(float(texts_per_language)) / F.col("count")
-    sample = store(rows.join(sizes, "lang").where(F.rand(5) < share).select("lang", "text"), "language-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -244,12 +239,12 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = 2000) -> Langua
                         ["lang", "gram", "n"],
                     )
 
-    counted = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counted.toArrow()
     if not len(table):
         return None
     models = _build(table)
-    own = _judged(sample, models, ["lang"]).where(F.col("lang") == F.col("lang_pred"))
+    own = _judged(rows, models, ["lang"]).where(F.col("lang") == F.col("lang_pred"))
     level = F.percentile_approx("cross_entropy", 0.999, 10_000)
     limits = {r.lang: r.level for r in own.groupBy("lang").agg(level.alias("level")).collect()}
     # A tenth above nearly all training texts: texts of the language pass, foreign ones and noise do not.
