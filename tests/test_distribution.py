@@ -5,15 +5,16 @@ from __future__ import annotations
 import pytest
 
 from tests.readings import meters_frame, readings_frame, series
-from wattlens.operators.readings import current_readings
+from wattlens.operators.readings import current_readings, duplicate_audit
 
 
 @pytest.mark.parametrize(
     "job",
     [
         lambda readings, meters: current_readings(readings),
+        lambda readings, meters: duplicate_audit(readings),
     ],
-    ids=["current"],
+    ids=["current", "audit"],
 )
 def test_tasks_are_as_many_as_the_session_says(spark, capsys, job):
     job(readings_frame(spark, series(1, [1.0, None, 2.0], [0, 1, 9])), meters_frame(spark, {1: 60})).explain()
