@@ -6,6 +6,7 @@ import pytest
 
 from tests.readings import meters_frame, readings_frame, series
 from wattlens.operators.readings import current_readings, duplicate_audit
+from wattlens.plans.stored import find_absent
 
 
 @pytest.mark.parametrize(
@@ -13,8 +14,9 @@ from wattlens.operators.readings import current_readings, duplicate_audit
     [
         lambda readings, meters: current_readings(readings),
         lambda readings, meters: duplicate_audit(readings),
+        lambda readings, meters: find_absent(readings, meters),
     ],
-    ids=["current", "audit"],
+    ids=["current", "audit", "absent"],
 )
 def test_tasks_are_as_many_as_the_session_says(spark, capsys, job):
     job(readings_frame(spark, series(1, [1.0, None, 2.0], [0, 1, 9])), meters_frame(spark, {1: 60})).explain()
