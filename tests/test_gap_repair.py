@@ -7,6 +7,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.readings import meters_frame, readings_frame, series
 from wattlens.operators import gapfill
@@ -210,3 +211,11 @@ def test_runs_are_numbered_like_a_plain_loop(spark):
     found = gapfill.label_runs(current_readings(readings_frame(spark, rows), keep_chunk=True)).collect()
     assert len(found) == len(want)
     assert {(r.meter_id, r.reading_ts): (r.gap_id, r.gap_rows) for r in found} == want
+
+
+def test_neighbours_are_looked_up_for_missing_values_only(spark):
+    rows = series(1, [float(i) for i in range(200)] + [N, N] + [5.0] * 200)
+    current = current_readings(readings_frame(spark, rows), keep_chunk=True)
+    missing = F.col("global_active_power").isNull()
+    got = gapfill.attach_neighbours(current, ("global_active_power",), missing).orderBy("reading_ts").collect()
+    assert [(r._g, r._prev_global_active_power.v, r._next_global_active_power.v) for r in got] == [(201, 199.0, 5.0), (202, 199.0, 5.0)]
