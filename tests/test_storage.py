@@ -39,6 +39,29 @@ def test_clean_table_round_trip_and_rerun(spark, tmp_path):
     assert_same_rows(stored.toPandas(), clean.toPandas(), ["meter_id", "reading_ts"])
 
 
+def test_the_month_of_a_busy_meter_is_written_by_several_tasks(spark, tmp_path):
+    meters = meters_frame(spark, {1: 1800})
+    rows = [r for r in _rows(25) if r["reading_ts"].month == 2]
+    # Small partitions are joined otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        write_clean_table(clean_meter_readings(readings_frame(spark, rows), meters), str(tmp_path / "clean"))
+        incremental.upsert_current(spark, str(tmp_path), readings_frame(spark, rows))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for table in ("clean", "current"):
+        assert len(list((tmp_path / table / "month=2008-02").glob("*.parquet"))) > 1
+
+
+def test_new_tables_are_written_once(spark, tmp_path, monkeypatch):
+    def copied(*_):
+        raise AssertionError("nothing is replaced, so nothing need be staged")
+
+    monkeypatch.setattr(sinks, "replace_partitions", copied)
+    merge_deliveries(spark, str(tmp_path), readings_frame(spark, _rows()), meters_frame(spark, {1: 1800}))
+    assert read_clean(spark, str(tmp_path)).count() == len(_rows())
+
+
 def test_upsert_keeps_the_latest_delivery(spark, tmp_path):
     path = str(tmp_path / "current")
     old = spark.createDataFrame([(1, "a", 1, "2008-01"), (2, "b", 5, "2008-02")], "k long, v string, at long, month string")

@@ -30,7 +30,7 @@ from wattlens.operators.calendar import fill_calendar
 from wattlens.operators.gapfill import day_carries, day_summaries
 from wattlens.operators.quality import months_of_data
 from wattlens.operators.readings import CHUNK
-from wattlens.plans.clean import clean_current, read_clean_table
+from wattlens.plans.clean import by_day, clean_current, read_clean_table
 from wattlens.schema import ACTIVE_POWER, CLEAN_COLUMNS, CURRENT_COLUMNS, MEASURES, METER_READINGS
 from wattlens.settings import MAX_GAP_ROWS
 from wattlens.sources.sinks import open_table, reuse_point, upsert_partitioned
@@ -75,7 +75,7 @@ def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> N
         keys=("meter_id", "reading_ts"),
         partition_by=("month",),
         prefer="received_at",
-        cluster_by=("month", "meter_id"),
+        cluster_by=by_day(),
         sort_within=("meter_id", "reading_ts"),
     )
 
@@ -136,7 +136,7 @@ def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, me
         updates,
         keys=("meter_id", "reading_ts"),
         partition_by=("month",),
-        cluster_by=("month", "meter_id"),
+        cluster_by=by_day(),
         sort_within=("meter_id", "reading_ts"),
     )
     # The updates hold whole days, so their figures are those of the day. Summaries go last:
