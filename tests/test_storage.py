@@ -16,6 +16,7 @@ from wattlens.operators.quality import month_completeness
 from wattlens.plans.clean import clean_meter_readings, read_clean_table, write_clean_table
 from wattlens.plans import incremental
 from wattlens.plans.incremental import merge_deliveries, read_clean, read_daily_energy, read_month_completeness
+from wattlens.schema import MEASURES
 from wattlens.sources import sinks
 from wattlens.sources.sinks import upsert_partitioned
 
@@ -62,6 +63,27 @@ def test_new_tables_are_written_once(spark, tmp_path, monkeypatch):
     assert read_clean(spark, str(tmp_path)).count() == len(_rows())
 
 
+def test_new_months_of_a_stored_table_are_written_once(spark, tmp_path, monkeypatch):
+    meters = meters_frame(spark, {1: 1800})
+    # January ends with all values present, so that it takes nothing from February.
+    others = {m: [1.0] * 4 for m in MEASURES if m != "global_active_power"}
+    january, february = (series(1, [1.0, None, 2.0, 3.0], start=dt.datetime(2008, month, 5), **others) for month in (1, 2))
+    merge_deliveries(spark, str(tmp_path), readings_frame(spark, january), meters)
+
+    def copied(*_, **__):
+        raise AssertionError("nothing is replaced, so nothing need be staged")
+
+    monkeypatch.setattr(sinks, "replace_partitions", copied)
+    merge_deliveries(spark, str(tmp_path), readings_frame(spark, february), meters)
+    _assert_tables_equal_rebuild(spark, str(tmp_path), readings_frame(spark, january + february), meters)
+
+
+def test_stored_readings_know_where_values_begin_to_be_missing(spark, tmp_path):
+    incremental.upsert_current(spark, str(tmp_path), readings_frame(spark, series(1, [1.0] * 20 + [None] + [2.0] * 20)))
+    edges = spark.read.parquet(str(tmp_path / "current")).where("at_edge")
+    assert sorted(r.day_row for r in edges.collect()) == [1, 20, 21, 22, 41]
+
+
 def test_upsert_keeps_the_latest_delivery(spark, tmp_path):
     path = str(tmp_path / "current")
     old = spark.createDataFrame([(1, "a", 1, "2008-01"), (2, "b", 5, "2008-02")], "k long, v string, at long, month string")

@@ -11,10 +11,13 @@ if it begins or ends with a missing value whose neighbour changed; nothing else
 
 Three tables lie under one folder, each partitioned by month:
 
-- ``current``: one current reading per meter and time, values as delivered;
+- ``current``: one current reading per meter and time, values as delivered; ``day_row`` numbers
+  a day's readings and ``at_edge`` marks those that gap repair looks at, so that cleaning need not order the others;
 - ``clean``: the clean readings;
 - ``days``: per meter and day the summary, the energy and the number of readings.
 
+Tables whose ``current`` lacks these two columns must be built anew before merging into them.
+
 Only the months of changed days are read and rewritten. Merging the same deliveries
 again changes nothing, so a job that was stopped anywhere is simply run again.
 """
@@ -27,16 +30,23 @@ from pyspark.sql import types as T
 
 from wattlens.functions import day_of, month_key, nan_to_null, sum0
 from wattlens.operators.calendar import fill_calendar
-from wattlens.operators.gapfill import day_carries, day_summaries
+from wattlens.operators.gapfill import day_carries, day_summaries, mark_edges
 from wattlens.operators.quality import months_of_data
 from wattlens.operators.readings import CHUNK
 from wattlens.plans.clean import by_day, clean_current, read_clean_table
-from wattlens.schema import ACTIVE_POWER, CLEAN_COLUMNS, CURRENT_COLUMNS, MEASURES, METER_READINGS
+from wattlens.schema import ACTIVE_POWER, CURRENT_COLUMNS, MEASURES, METER_READINGS
 from wattlens.settings import MAX_GAP_ROWS
-from wattlens.sources.sinks import open_table, reuse_point, upsert_partitioned
+from wattlens.sources.sinks import open_table, reuse_point, rewrite_partitions, upsert_partitioned
 
 _VALUE = T.StructType().add("i", T.LongType()).add("t", T.TimestampNTZType()).add("v", T.DoubleType())
-CURRENT_TABLE = T.StructType([*METER_READINGS.fields, T.StructField("month", T.StringType())])
+CURRENT_TABLE = T.StructType(
+    [
+        *METER_READINGS.fields,
+        T.StructField("day_row", T.LongType()),
+        T.StructField("at_edge", T.BooleanType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
 SUMMARY = T.StructType(
     [
         T.StructField("meter_id", T.LongType()),
@@ -68,6 +78,11 @@ def _months(days: DataFrame) -> list[str]:
 def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> None:
     """Merge head-end deliveries into the ``current`` table; the latest delivery of a reading stands whole."""
     rows = deliveries.select("meter_id", "reading_ts", *[nan_to_null(m).alias(m) for m in MEASURES], "received_at")
+
+    def marked(merged: DataFrame, day: list[str]) -> DataFrame:
+        edges = mark_edges(merged, MEASURES, F.col(ACTIVE_POWER).isNull(), day)
+        return edges.withColumnsRenamed({"_i": "day_row", "_edge": "at_edge"})
+
     upsert_partitioned(
         spark,
         table_path(tables, "current"),
@@ -76,15 +91,36 @@ def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> N
         partition_by=("month",),
         prefer="received_at",
         cluster_by=by_day(),
-        sort_within=("meter_id", "reading_ts"),
+        complete=marked,
     )
 
 
+def _on_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of the given meters and days, or all others with ``left_anti``; ``rows`` has the month and the chunk column.
+
+    The days of a meter's month are the bits of one number, so few rows are joined however many readings there are.
+    """
+    bit = F.expr(f"shiftleft(1, dayofmonth({CHUNK}))")
+    months = days.groupBy(F.col("meter_id").alias("_meter"), month_key(CHUNK).alias("_month")).agg(F.bit_or(bit).alias("_days"))
+    same = (F.col("meter_id") == F.col("_meter")) & (F.col("month") == F.col("_month"))
+    return rows.join(months, same & (F.col("_days").bitwiseAND(bit) != 0), how)
+
+
 def _current_days(spark: SparkSession, tables: str, days: DataFrame) -> DataFrame:
     """Current readings of the given meters and days, with the chunk column."""
     current = open_table(spark, table_path(tables, "current"), CURRENT_TABLE, ("month",))
     rows = current.where(F.col("month").isin(_months(days))).withColumn(CHUNK, day_of("reading_ts"))
-    return rows.join(days.select("meter_id", CHUNK), ["meter_id", CHUNK], "left_semi").select(CHUNK, *CURRENT_COLUMNS)
+    return _on_days(rows, days).select(CHUNK, *CURRENT_COLUMNS, "day_row", "at_edge")
+
+
+def _edges(current: DataFrame) -> DataFrame:
+    return current.where("at_edge").select(CHUNK, *CURRENT_COLUMNS, F.col("day_row").alias("_i"))
+
+
+def _clean_days(spark: SparkSession, tables: str, days: DataFrame, meters: DataFrame) -> DataFrame:
+    """Clean readings of the given days, which carry what they need to know of others."""
+    current = _current_days(spark, tables, days)
+    return clean_current(current.select(CHUNK, *CURRENT_COLUMNS), meters, carries=days, edges=_edges(current))
 
 
 def _reach(m: str) -> list[Column]:
@@ -119,7 +155,7 @@ def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, me
     stored = open_table(spark, table_path(tables, "days"), DAY_TABLE, ("month",))
     stored = stored.join(touched.select("meter_id").distinct(), "meter_id", "left_semi")
     known = stored.select(*[F.col(f.name.lstrip("_")).alias(f.name) for f in SUMMARY.fields])
-    fresh = day_summaries(_current_days(spark, tables, touched)).select(*SUMMARY.names)
+    fresh = day_summaries(_edges(_current_days(spark, tables, touched))).select(*SUMMARY.names)
     # Stored because the day table is replaced below, and read for both the lookup and the new day rows.
     summaries = reuse_point(known.join(touched, ["meter_id", CHUNK], "left_anti").unionByName(fresh), "day-summaries")
 
@@ -128,20 +164,21 @@ def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, me
     now = _with_reach(summaries).join(earlier, ["meter_id", CHUNK], "left").join(marked, ["meter_id", CHUNK], "left")
     changed = reuse_point(now.where(F.col("_touched") | ~F.col("_reach").eqNullSafe(F.col("_earlier"))).drop("_reach", "_earlier"), "changed-days")
 
-    clean = clean_current(_current_days(spark, tables, changed), meters, carries=changed)
-    updates = reuse_point(clean.select(*CLEAN_COLUMNS), "clean-updates")
-    upsert_partitioned(
-        spark,
-        table_path(tables, "clean"),
-        updates,
-        keys=("meter_id", "reading_ts"),
-        partition_by=("month",),
-        cluster_by=by_day(),
-        sort_within=("meter_id", "reading_ts"),
-    )
-    # The updates hold whole days, so their figures are those of the day. Summaries go last:
-    # until they are replaced, a repeated merge still sees which days change.
-    figures = updates.groupBy("meter_id", day_of("reading_ts").alias(CHUNK)).agg(
+    schema = _clean_days(spark, tables, changed, meters).schema
+
+    def cleaned(among: Column, stored: DataFrame | None) -> DataFrame:
+        clean = _clean_days(spark, tables, changed.withColumn("month", month_key(CHUNK)).where(among).drop("month"), meters)
+        if stored is None:
+            return clean
+        others = _on_days(stored.withColumn(CHUNK, day_of("reading_ts")), changed, "left_anti").drop(CHUNK)
+        return clean.unionByName(others)
+
+    # Readings lie by day already, so they are cleaned where they are read.
+    path, months = table_path(tables, "clean"), _months(changed)
+    rewrite_partitions(spark, path, schema, ("month",), [(m,) for m in months], cleaned, ("meter_id", "reading_ts"))
+    # Summaries go last: until they are replaced, a repeated merge still sees which days change.
+    clean = open_table(spark, path, schema, ("month",)).where(F.col("month").isin(months)).withColumn(CHUNK, day_of("reading_ts"))
+    figures = _on_days(clean, changed).groupBy("meter_id", CHUNK).agg(
         (sum0("total_wh") / 1000.0).alias("kwh"), F.count(ACTIVE_POWER).alias("readings")
     )
     days = summaries.join(figures, ["meter_id", CHUNK]).withColumn("month", month_key(CHUNK)).toDF(*DAY_TABLE.names)
