@@ -75,8 +75,11 @@ def _months(days: DataFrame) -> list[str]:
     return sorted(row[0] for row in days.select(month_key(CHUNK)).distinct().collect())
 
 
-def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> None:
-    """Merge head-end deliveries into the ``current`` table; the latest delivery of a reading stands whole."""
+def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame, months: list[str] | None = None) -> None:
+    """Merge head-end deliveries into the ``current`` table; the latest delivery of a reading stands whole.
+
+    ``months`` are those of the deliveries, where they are known.
+    """
     rows = deliveries.select("meter_id", "reading_ts", *[nan_to_null(m).alias(m) for m in MEASURES], "received_at")
 
     def marked(merged: DataFrame, day: list[str]) -> DataFrame:
@@ -92,6 +95,7 @@ def upsert_current(spark: SparkSession, tables: str, deliveries: DataFrame) -> N
         prefer="received_at",
         cluster_by=by_day(),
         complete=marked,
+        touched=None if months is None else [(month,) for month in months],
     )
 
 
@@ -150,7 +154,7 @@ def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, me
     """
     deliveries = deliveries.where(F.col("meter_id").isNotNull() & F.col("reading_ts").isNotNull())
     touched = reuse_point(deliveries.select("meter_id", day_of("reading_ts").alias(CHUNK)).distinct(), "touched-days")
-    upsert_current(spark, tables, deliveries)
+    upsert_current(spark, tables, deliveries, _months(touched))
 
     stored = open_table(spark, table_path(tables, "days"), DAY_TABLE, ("month",))
     stored = stored.join(touched.select("meter_id").distinct(), "meter_id", "left_semi")
@@ -182,6 +186,8 @@ def merge_deliveries(spark: SparkSession, tables: str, deliveries: DataFrame, me
         (sum0("total_wh") / 1000.0).alias("kwh"), F.count(ACTIVE_POWER).alias("readings")
     )
     days = summaries.join(figures, ["meter_id", CHUNK]).withColumn("month", month_key(CHUNK)).toDF(*DAY_TABLE.names)
+    # Stored, so that the clean readings are added up once.
+    days = reuse_point(days, "changed-day-rows")
     upsert_partitioned(spark, table_path(tables, "days"), days, keys=("meter_id", CHUNK), partition_by=("month",))
 
 
