@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.readings import meters_frame, readings_frame, series
+from wattlens.operators.forecast import next_week_forecast
 from wattlens.plans.incremental import merge_deliveries
 
 
@@ -26,6 +28,14 @@ def counted(spark):
     return count
 
 
+def test_forecast_adds_up_readings_once(spark, counted):
+    days = [dt.datetime(2008, 3, 1) + dt.timedelta(days=i) for i in range(9)]
+    clean = spark.createDataFrame([(1, day, 1.0, 1000.0) for day in days], "meter_id long, reading_ts timestamp_ntz, global_active_power double, total_wh double")
+    clean, times = counted(clean, "reading_ts")
+    assert next_week_forecast(clean, meters_frame(spark, {1: 86_400})).count() == 7
+    assert times.value == 9
+
+
 def test_merging_reads_deliveries_twice(spark, counted, tmp_path):
     deliveries, times = counted(readings_frame(spark, series(1, [1.0, None, 2.0])), "reading_ts")
     deliveries.where("reading_ts IS NOT NULL").write.format("noop").mode("overwrite").save()

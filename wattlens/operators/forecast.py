@@ -21,12 +21,12 @@ def next_week_forecast(clean: DataFrame, meters: DataFrame) -> DataFrame:
     The last seven well-covered days give the level, freed from the difference between
     weekdays and weekends, which the last twelve weeks of such days show. Meters with
     fewer than seven well-covered days get no forecast. Only one row per meter and day
-    is ordered.
+    is ordered, and the readings are added up once.
     """
     days = clean.groupBy("meter_id", day_of("reading_ts").alias("day")).agg(
         (sum0("total_wh") / 1000.0).alias("kwh"), F.count(ACTIVE_POWER).alias("n")
     )
-    last = days.groupBy("meter_id").agg(F.max("day").alias("last"))
+    days = days.withColumn("last", F.max("day").over(Window.partitionBy("meter_id")))
     covered = F.col("n") * F.col("interval_seconds") >= FULL_DAY_SECONDS
     age = F.row_number().over(Window.partitionBy("meter_id").orderBy(F.col("day").desc()))
     known = days.join(meters.select("meter_id", "interval_seconds"), "meter_id").where(covered).withColumn("age", age)
@@ -37,6 +37,7 @@ def next_week_forecast(clean: DataFrame, meters: DataFrame) -> DataFrame:
 
     recent = F.col("age") <= LEVEL_DAYS
     seen = known.where(F.col("age") <= PATTERN_DAYS).groupBy("meter_id").agg(
+        F.max("last").alias("last"),
         mean(weekend).alias("weekend"),
         mean(~weekend).alias("weekday"),
         F.count_if(recent).alias("days"),
@@ -51,9 +52,9 @@ def next_week_forecast(clean: DataFrame, meters: DataFrame) -> DataFrame:
 
     level = (F.coalesce("weekend_kwh", F.lit(0.0)) / factor("weekend") + F.coalesce("weekday_kwh", F.lit(0.0)) / factor("weekday")) / F.col("days")
     levels = seen.where(F.col("days") >= LEVEL_DAYS).select(
-        "meter_id", level.alias("level"), factor("weekend").alias("on_weekends"), factor("weekday").alias("on_weekdays")
+        "meter_id", "last", level.alias("level"), factor("weekend").alias("on_weekends"), factor("weekday").alias("on_weekdays")
     )
     ahead = F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", HORIZON_DAYS))).alias("day")
-    coming = last.select("meter_id", ahead).join(levels, "meter_id")
+    coming = levels.select("*", ahead)
     kwh = F.col("level") * F.when(weekend, F.col("on_weekends")).otherwise(F.col("on_weekdays"))
     return coming.select("meter_id", "day", kwh.alias("forecast_kwh"))
