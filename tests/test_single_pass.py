@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.readings import meters_frame, readings_frame, series
 from wattlens.operators.forecast import next_week_forecast
+from wattlens.operators.readings import current_readings
 from wattlens.plans.incremental import merge_deliveries
 
 
@@ -43,3 +44,16 @@ def test_merging_reads_deliveries_twice(spark, counted, tmp_path):
     merge_deliveries(spark, str(tmp_path), deliveries, meters_frame(spark, {1: 60}))
     # Once for the days they touch and once to store them.
     assert times.value - once == 2 * once
+
+
+def test_current_readings_are_found_by_order_alone(spark, capsys):
+    readings = readings_frame(spark, series(1, [1.0, None, 2.0]))
+    current_readings(readings).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_more_columns_may_decide_between_deliveries(spark):
+    rows = readings_frame(spark, series(1, [1.0, 2.0, 3.0], [0, 0, 1])).withColumn("first_hand", F.col("global_active_power") != 2.0)
+    kept = current_readings(rows, prefer=("received_at", "first_hand")).orderBy("reading_ts").collect()
+    assert [r.global_active_power for r in kept] == [1.0, 3.0]
