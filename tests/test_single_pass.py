@@ -7,9 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.readings import meters_frame, readings_frame, series
 from wattlens.operators.forecast import next_week_forecast
 from wattlens.operators.readings import current_readings
+from wattlens.plans import stored
 from wattlens.plans.incremental import merge_deliveries
 
 
@@ -37,6 +39,14 @@ def test_forecast_adds_up_readings_once(spark, counted):
     assert times.value == 9
 
 
+def test_fleet_cleaning_parses_each_export_line_once(spark, counted, tmp_path, monkeypatch):
+    root, read = data_dir("sf0.001"), stored.read_table
+    lines, times = counted(read(spark, root, "export_lines"), "line")
+    monkeypatch.setattr(stored, "read_table", lambda s, r, name: lines if name == "export_lines" else read(s, r, name))
+    assert stored.clean_fleet_readings(spark, root, str(tmp_path)).count() > 0
+    assert times.value == lines.count()
+
+
 def test_merging_reads_deliveries_twice(spark, counted, tmp_path):
     deliveries, times = counted(readings_frame(spark, series(1, [1.0, None, 2.0])), "reading_ts")
     deliveries.where("reading_ts IS NOT NULL").write.format("noop").mode("overwrite").save()
