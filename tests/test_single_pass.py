@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 from tests.readings import meters_frame, readings_frame, series
 from wattlens.operators.forecast import next_week_forecast
 from wattlens.operators.readings import current_readings
+from wattlens.operators.statistics import describe_exact
 from wattlens.plans import stored
 from wattlens.plans.incremental import merge_deliveries
 
@@ -31,6 +32,12 @@ def counted(spark):
     return count
 
 
+def test_values_are_described_from_one_computation(spark, counted):
+    values, times = counted(spark.createDataFrame([(1, float(i)) for i in range(40)] + [(2, None)], "meter_id long, v double"), "v")
+    assert {r.meter_id: r.p50 for r in describe_exact(values, "v").collect()} == {1: 19.5, 2: None}
+    assert times.value == 41
+
+
 def test_forecast_adds_up_readings_once(spark, counted):
     days = [dt.datetime(2008, 3, 1) + dt.timedelta(days=i) for i in range(9)]
     clean = spark.createDataFrame([(1, day, 1.0, 1000.0) for day in days], "meter_id long, reading_ts timestamp_ntz, global_active_power double, total_wh double")

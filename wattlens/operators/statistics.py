@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlens.sources.sinks import reuse_point
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -30,9 +32,9 @@ def describe_exact(
     after collapsing repeated values. Output: ``key, n, mean, stddev, min,
     p25, p50, p75, max`` (quantile columns are named ``p`` + percent).
     """
-    # One shuffle of the two columns feeds all three passes (Spark reuses its
-    # output); hashing on key and value spreads a busy key over all tasks.
-    pairs = df.select(key, F.col(value).alias("_v")).repartition(key, "_v")
+    # Stored, so that the values are computed once for all three passes; a busy key's
+    # values lie in many files.
+    pairs = reuse_point(df.select(key, F.col(value).alias("_v")), "described-values")
     # Keys whose values are all NULL keep a row with n = 0 and NULL statistics.
     stats = pairs.groupBy(key).agg(
         F.count("_v").alias("n"),
